@@ -9,14 +9,13 @@ it for scaling, fitting and scoring.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.holidays import period_days, true_days
 from kestrel.functions.text import is_integer, valid_date
 from kestrel.operators import linear, metrics
+from kestrel.operators.tree import fit_tree, tree_predictions, tree_summary
 from kestrel.session import materialize, table
 from kestrel.sources import flights as src
 
@@ -211,29 +210,6 @@ def delay_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear_predictions(test, w_lr, w_svm)
 
 
-def fit_tree(train: DataFrame, features: list[str], classes: int | None = None,
-             max_depth: int = 10, max_bins: int = 100, seed: int = 13):
-    """Gini decision tree on continuous features, as a fitted pipeline step."""
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    tree = DecisionTreeClassifier(featuresCol="_features", labelCol="label",
-                                  impurity="gini", maxDepth=max_depth, maxBins=max_bins,
-                                  seed=seed)
-    model = tree.fit(assembler.transform(train))
-    return assembler, model
-
-
-def tree_predictions(assembler, model, rows: DataFrame) -> DataFrame:
-    return model.transform(assembler.transform(rows)).drop("_features", "rawPrediction",
-                                                           "probability")
-
-
-def tree_summary(spark: SparkSession, model, features: list[str]) -> DataFrame:
-    """Feature importances of a fitted tree, with its depth and node count."""
-    importances = model.featureImportances.toArray().tolist()
-    rows = [(f, float(v), int(model.depth), int(model.numNodes)) for f, v in zip(features, importances)]
-    return spark.createDataFrame(rows, "feature string, importance double, depth int, num_nodes int")
-
-
 def _model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, month, prediction, label) of the three models on 2008 rows."""
     feats = materialize(flight_feature_table(spark, data_dir)
