@@ -1,0 +1,90 @@
+"""Spark jobs against independent DuckDB statements of the same results (sf0.01)."""
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+import pytest
+
+from conftest import sf_dir
+from kestrel.plans import classify, clickstream, flights, lexicon
+from kestrel.plans import flights_sql as fsql
+from kestrel.plans import small_tables_sql as ssql
+from kestrel.streaming import live_log
+
+TABLES = ["click_log", "flight_lines", "lexicon_lines", "flower_lines", "message_feed",
+          "passenger_lines", "session_docs"]
+
+CASES = {
+    "parse_flight_lines": (flights.parse_flight_lines, fsql.PARSED_FLIGHTS_SQL),
+    "holiday_distance": (flights.holiday_distance, fsql.HOLIDAY_DISTANCE_SQL),
+    "flight_feature_table": (flights.flight_feature_table, fsql.FLIGHT_FEATURES_SQL),
+    "flight_reject_report": (flights.flight_reject_report, fsql.FLIGHT_REJECT_REPORT_SQL),
+    "feature_preview": (flights.feature_preview, fsql.FEATURE_PREVIEW_SQL),
+    "scale_flight_features": (flights.scale_flight_features, fsql.SCALED_FLIGHT_FEATURES_SQL),
+    "hour_rule_metrics": (flights.hour_rule_metrics, fsql.HOUR_RULE_METRICS_SQL),
+    "majority_class_accuracy": (flights.majority_class_accuracy, fsql.MAJORITY_CLASS_ACCURACY_SQL),
+    "delay_rate_by_hour": (flights.delay_rate_by_hour, fsql.DELAY_RATE_BY_HOUR_SQL),
+    "delay_rate_by_holiday_distance": (flights.delay_rate_by_holiday_distance,
+                                       fsql.DELAY_RATE_BY_HOLIDAY_DISTANCE_SQL),
+    "delay_rate_by_origin": (flights.delay_rate_by_origin, fsql.DELAY_RATE_BY_ORIGIN_SQL),
+    "parse_lexicon_lines": (lexicon.parse_lexicon_lines, ssql.PARSED_LEXICON_SQL),
+    "sentiment_lexicon_buckets": (lexicon.sentiment_lexicon_buckets, ssql.LEXICON_BUCKETS_SQL),
+    "lexicon_bucket_sizes": (lexicon.lexicon_bucket_sizes, ssql.LEXICON_BUCKET_SIZES_SQL),
+    "lexicon_overlap_terms": (lexicon.lexicon_overlap_terms, ssql.LEXICON_OVERLAP_TERMS_SQL),
+    "lexicon_score_conflicts": (lexicon.lexicon_score_conflicts, ssql.LEXICON_SCORE_CONFLICTS_SQL),
+    "parse_flower_lines": (classify.parse_flower_lines, ssql.PARSED_FLOWERS_SQL),
+    "species_label_dictionary": (classify.species_label_dictionary,
+                                 ssql.SPECIES_LABEL_DICTIONARY_SQL),
+    "species_feature_table": (classify.species_feature_table, ssql.SPECIES_FEATURE_TABLE_SQL),
+    "species_feature_stats": (classify.species_feature_stats, ssql.SPECIES_FEATURE_STATS_SQL),
+    "species_naive_bayes": (classify.species_naive_bayes, ssql.SPECIES_NAIVE_BAYES_SQL),
+    "live_log_window": (live_log.live_log_window, ssql.LIVE_LOG_WINDOW_SQL),
+    "message_rate_per_window": (live_log.message_rate_per_window, ssql.MESSAGE_RATE_PER_WINDOW_SQL),
+    "feed_lateness_report": (live_log.feed_lateness_report, ssql.FEED_LATENESS_REPORT_SQL),
+    "feed_level_counts_hourly": (live_log.feed_level_counts_hourly,
+                                 ssql.FEED_LEVEL_COUNTS_HOURLY_SQL),
+    "click_line_duplicates": (clickstream.click_line_duplicates, ssql.CLICK_LINE_DUPLICATES_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck():
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(sf_dir("sf0.01"), f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, duck, name):
+    job, sql = CASES[name]
+    got = job(spark, sf_dir("sf0.01"))
+    want = duck.execute(sql).fetchall()
+    assert _rows(got.collect()) == _rows(want)
