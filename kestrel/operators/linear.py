@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from kestrel.session import materialize
 
+ROWS_PER_PARTITION = 1_000_000
+
 
 def compact(rows: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """Distinct feature vectors with row count ``n`` and positive count ``pos``."""
@@ -63,7 +65,13 @@ def fit_linear_models(rows: DataFrame, features: list[str], iterations: int = 10
     back to the driver, which applies the step.
     """
     table = materialize(compact(rows, features, label))
-    n_total = table.agg(F.sum("n")).first()[0] or 0.0
+    totals = table.agg(F.sum("n"), F.count(F.lit(1))).first()
+    n_total, distinct_rows = totals[0] or 0.0, totals[1]
+    # About a million distinct vectors per task: a small table becomes one
+    # partition, and each iteration a single-stage job with no exchange.
+    parts = max(1, min(table.rdd.getNumPartitions(),
+                       -(-distinct_rows // ROWS_PER_PARTITION)))
+    table = table.coalesce(parts)
     k = len(features)
     w_lr = [0.0] * k
     w_svm = [0.0] * k
