@@ -48,12 +48,20 @@ def user_bucket(user: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
-    """A Parquet file stream over a folder, or over one file given by path."""
+    """A Parquet file stream over a landing folder (files at any depth, as in
+    ``dt=…/hour=…`` layouts), or over one file given by path."""
     reader = spark.readStream.schema(schema)
-    if source.endswith(".parquet"):
-        folder, name = os.path.split(source)
+    if not _is_dir(spark, source):
+        folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
