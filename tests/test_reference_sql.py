@@ -10,6 +10,7 @@ import pytest
 
 from conftest import sf_dir
 from kestrel.plans import classify, clickstream, flights, lexicon
+from kestrel.plans import clickstream_sql as csql
 from kestrel.plans import flights_sql as fsql
 from kestrel.plans import small_tables_sql as ssql
 from kestrel.streaming import live_log
@@ -47,6 +48,12 @@ CASES = {
     "feed_level_counts_hourly": (live_log.feed_level_counts_hourly,
                                  ssql.FEED_LEVEL_COUNTS_HOURLY_SQL),
     "click_line_duplicates": (clickstream.click_line_duplicates, ssql.CLICK_LINE_DUPLICATES_SQL),
+    "parse_click_events": (clickstream.parse_click_events, csql.PARSED_CLICKS_SQL),
+    "click_reject_report": (clickstream.click_reject_report, csql.CLICK_REJECT_REPORT_SQL),
+    "click_type_counts": (clickstream.click_type_counts, csql.CLICK_TYPE_COUNTS_SQL),
+    "late_click_report": (clickstream.late_click_report, csql.LATE_CLICK_REPORT_SQL),
+    "playback_events": (clickstream.playback_events, csql.PLAYBACK_EVENTS_SQL),
+    "resume_positions": (clickstream.resume_positions, csql.RESUME_POSITIONS_SQL),
 }
 
 
@@ -72,19 +79,38 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck():
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(sf_dir("sf0.01"), f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck():
+    return _duck(sf_dir("sf0.01"))
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, duck, name):
     job, sql = CASES[name]
     got = job(spark, sf_dir("sf0.01"))
     want = duck.execute(sql).fetchall()
     assert _rows(got.collect()) == _rows(want)
+
+
+# The odd folder holds the same tables with nulls, repeated rows and repeated keys.
+ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
+             "flight_feature_table", "parse_lexicon_lines", "parse_flower_lines",
+             "feed_lateness_report", "click_line_duplicates"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_rows_match_reference_sql(spark, name):
+    job, sql = CASES[name]
+    folder = sf_dir("odd")
+    got = job(spark, folder)
+    want = _duck(folder).execute(sql).fetchall()
+    assert _rows(got.collect()) == _rows(want)
