@@ -119,3 +119,67 @@ WITH p AS (
 )
 SELECT user, item, marker, ts, type, events FROM p WHERE rn = 1
 """
+
+_COLS = "user, session, ts, received_at, log_file, line_no"
+
+# Activity rows: one to three per routed event, as the routing defines them.
+ACTIVITY_SQL = f"""
+WITH e AS ({PARSED_CLICKS_SQL})
+SELECT {_COLS}, 0 AS sub, 'close' AS kind, NULL AS item, new_value <> 'kid' AS kid_signal
+  FROM e WHERE type = 'Account' AND sub_action = 'parentalControls'
+UNION ALL SELECT {_COLS}, 1, 'open', NULL, new_value = 'kid'
+  FROM e WHERE type = 'Account' AND sub_action = 'parentalControls'
+UNION ALL SELECT {_COLS}, 0, 'action', NULL, false
+  FROM e WHERE type = 'Account' AND sub_action IS DISTINCT FROM 'parentalControls'
+UNION ALL SELECT {_COLS}, 0, 'action', NULL, CASE WHEN type = 'VerifyPassword' THEN false END
+  FROM e WHERE type IN ('Login', 'Logout', 'Queue', 'VerifyPassword')
+UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'AddToQueue' THEN 'queued' WHEN 'Hover' THEN 'hover'
+                                 ELSE 'browsed' END, item, NULL
+  FROM e WHERE type IN ('AddToQueue', 'Hover', 'ItemPage')
+UNION ALL SELECT {_COLS}, unnest([0, 1, 2]), unnest(['popular', 'recommended', 'recent']), NULL, NULL
+  FROM e WHERE type = 'Home'
+UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'Search' THEN 'searched' ELSE 'recommendations' END,
+                 NULL, NULL
+  FROM e WHERE type IN ('Recommendations', 'Search')
+UNION ALL SELECT {_COLS}, 0, 'played', item, NULL
+  FROM e WHERE type IN ({_PLAYBACK}) AND NOT payload_empty
+UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'Rate' THEN 'rated' ELSE 'reviewed' END, item, NULL
+  FROM e WHERE type IN ('Rate', 'WriteReview')
+"""
+
+SEGMENTED_SQL = f"""
+WITH a AS ({ACTIVITY_SQL}),
+o AS (
+  SELECT *, row_number() OVER w AS pos, lag(session) OVER w AS prev
+  FROM a WINDOW w AS (PARTITION BY user ORDER BY ts, session, received_at, log_file, line_no, sub)
+)
+SELECT *,
+  CASE WHEN prev IS NULL OR prev <> session THEN 1 ELSE 0 END AS id_start,
+  sum(CASE WHEN prev IS NULL OR prev <> session OR kind = 'open' THEN 1 ELSE 0 END)
+    OVER (PARTITION BY user ORDER BY pos ROWS UNBOUNDED PRECEDING) AS segment
+FROM o
+"""
+
+CLICKSTREAM_SUMMARY_SQL = f"""
+WITH g AS ({SEGMENTED_SQL}),
+p AS (
+  SELECT user, segment, min(ts) AS start_ts,
+    coalesce(max(ts) FILTER (WHERE kind <> 'close'), min(ts)) AS end_ts,
+    arg_max(kid_signal, pos) FILTER (WHERE kid_signal IS NOT NULL) AS kid,
+    coalesce(list_sort(list_distinct(list(item) FILTER (
+      WHERE kind IN ('played', 'rated', 'reviewed') AND item IS NOT NULL))), []) AS items
+  FROM g GROUP BY user, segment
+)
+SELECT user, CAST(segment AS BIGINT) AS segment,
+  user || ',' || format('{{:010d}}', start_ts) || ',' || format('{{:010d}}', end_ts) || chr(9)
+    || CASE WHEN kid THEN 'true' WHEN NOT kid THEN 'false' ELSE 'null' END || ','
+    || array_to_string(items, ',') AS line
+FROM p
+"""
+
+SEGMENT_COUNTS_SQL = f"""
+SELECT user, count(*) AS activity_rows, CAST(sum(id_start) AS BIGINT) AS id_runs,
+       count(*) FILTER (WHERE kind = 'open') AS controls_events,
+       CAST(max(segment) AS BIGINT) AS segments
+FROM ({SEGMENTED_SQL}) GROUP BY user
+"""

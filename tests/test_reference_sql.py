@@ -54,6 +54,8 @@ CASES = {
     "late_click_report": (clickstream.late_click_report, csql.LATE_CLICK_REPORT_SQL),
     "playback_events": (clickstream.playback_events, csql.PLAYBACK_EVENTS_SQL),
     "resume_positions": (clickstream.resume_positions, csql.RESUME_POSITIONS_SQL),
+    "clickstream_summary": (clickstream.clickstream_summary, csql.CLICKSTREAM_SUMMARY_SQL),
+    "segment_counts": (clickstream.segment_counts, csql.SEGMENT_COUNTS_SQL),
 }
 
 
@@ -104,7 +106,8 @@ def test_matches_reference_sql(spark, duck, name):
 # The odd folder holds the same tables with nulls, repeated rows and repeated keys.
 ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
              "flight_feature_table", "parse_lexicon_lines", "parse_flower_lines",
-             "feed_lateness_report", "click_line_duplicates"]
+             "feed_lateness_report", "click_line_duplicates", "clickstream_summary",
+             "segment_counts"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
