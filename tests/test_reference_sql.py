@@ -12,6 +12,8 @@ from conftest import sf_dir
 from kestrel.plans import classify, clickstream, flights, lexicon
 from kestrel.plans import clickstream_sql as csql
 from kestrel.plans import flights_sql as fsql
+from kestrel.plans import session_docs
+from kestrel.plans import session_docs_sql as dsql
 from kestrel.plans import small_tables_sql as ssql
 from kestrel.streaming import live_log
 
@@ -56,6 +58,10 @@ CASES = {
     "resume_positions": (clickstream.resume_positions, csql.RESUME_POSITIONS_SQL),
     "clickstream_summary": (clickstream.clickstream_summary, csql.CLICKSTREAM_SUMMARY_SQL),
     "segment_counts": (clickstream.segment_counts, csql.SEGMENT_COUNTS_SQL),
+    "session_doc_reject_report": (session_docs.session_doc_reject_report,
+                                  dsql.SESSION_DOC_REJECT_REPORT_SQL),
+    "summarize_session_docs": (session_docs.summarize_session_docs,
+                               dsql.SUMMARIZE_SESSION_DOCS_SQL),
 }
 
 
@@ -107,7 +113,7 @@ def test_matches_reference_sql(spark, duck, name):
 ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
              "flight_feature_table", "parse_lexicon_lines", "parse_flower_lines",
              "feed_lateness_report", "click_line_duplicates", "clickstream_summary",
-             "segment_counts"]
+             "segment_counts", "session_doc_reject_report", "summarize_session_docs"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
