@@ -89,7 +89,10 @@ def assign_segments(activity: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
     inside the same shuffle that groups them by user.
     """
     bucketed, hot_buckets = _bucketed(activity, rows_per_bucket)
-    rows = bucketed.repartition("user", "_bucket")
+    # Without hot users every bucket is 0: hashing by user alone then also
+    # serves the profile aggregate on (user, segment), so one exchange suffices.
+    rows = (bucketed.repartition("user", "_bucket") if hot_buckets
+            else bucketed.repartition("user"))
     if dedupe:
         rows = rows.dropDuplicates(["user", "_bucket", "log_file", "line_no", "sub"])
     w = Window.partitionBy("user", "_bucket").orderBy(*ORDER_COLUMNS)
