@@ -81,11 +81,12 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: str,
-              keys: list[str] = KEYS) -> DataFrame:
+              keys: list[str] = KEYS, touched: list | None = None) -> DataFrame:
     """Rows whose key is not yet in ``store``, reading only touched partitions."""
     if not _exists(spark, store):
         return rows
-    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not touched:
         return rows
     existing = (spark.read.parquet(store).filter(F.col(partition_col).isin(touched))
@@ -175,18 +176,26 @@ class SessionStore:
         The store keeps routed activity rows, so a batch parses only its own
         lines; re-sessionizing reads stored activity of the touched users.
         """
-        spark = self.spark
         events = clicks.accepted(clicks.parse_lines(lines.dropDuplicates(KEYS)))
+        # Derived from the batch alone, so recomputing an evicted block is safe.
         activity = routing.clean_click_events(events).withColumn(
-            "user_bucket", user_bucket(F.col("user"), self.buckets))
-        # Used by the append alone, so it is never recomputed after it.
-        new = _new_rows(spark, activity, self.events, "user_bucket", keys=[*KEYS, "sub"])
-        (new.repartition("user_bucket").write.mode("append")
-         .partitionBy("user_bucket").parquet(self.events))
+            "user_bucket", user_bucket(F.col("user"), self.buckets)).persist()
+        try:
+            self._apply(activity, label)
+        finally:
+            activity.unpersist()
+
+    def _apply(self, activity: DataFrame, label: str) -> None:
+        spark = self.spark
         # Users of every line in the batch, stored before or not, so a batch
         # re-run after a failure re-sessionizes the same users.
         touched = activity.select("user", "user_bucket").distinct()
         buckets = [r[0] for r in touched.select("user_bucket").distinct().collect()]
+        # Used by the append alone, so it is never recomputed after it.
+        new = _new_rows(spark, activity, self.events, "user_bucket", keys=[*KEYS, "sub"],
+                        touched=buckets)
+        (new.repartition("user_bucket").write.mode("append")
+         .partitionBy("user_bucket").parquet(self.events))
         base = self.latest(before=label)
         target = os.path.join(self.snapshots, f"snap={label}")
         fresh = None
