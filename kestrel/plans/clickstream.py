@@ -317,3 +317,18 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
             .agg(F.count(F.lit(1)).alias("segments"), q.alias("_q"))
             .select("label", "segments", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def user_activity_share(spark: SparkSession, data_dir: str,
+                        rows_per_bucket: int = sessions.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per user: activity rows, their share of all activity rows, and whether
+    the sessionizer splits the user into time buckets (more than
+    ``rows_per_bucket`` rows), to size that bound from the data."""
+    activity = routing.clean_click_events(_events(spark, data_dir))
+    per_user = activity.groupBy("user").agg(F.count(F.lit(1)).alias("activity_rows"))
+    # Exactly one row: the total, attached to every user through a constant key.
+    total = per_user.agg(F.sum("activity_rows").alias("_n")).withColumn("_one", F.lit(1))
+    return (per_user.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select("user", "activity_rows",
+                    (F.col("activity_rows") / F.col("_n")).alias("share"),
+                    (F.col("activity_rows") > rows_per_bucket).alias("split")))

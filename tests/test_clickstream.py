@@ -173,3 +173,21 @@ def test_segments_law_and_snapshots(spark):
     assert len(snaps) == seg.filter(F.col("kind") != "close").count()
     last = max((s for s in snaps if s["user"] == "u1" and s["segment"] == 1), key=lambda s: s["pos"])
     assert last["played"] == {"a": "600"} and last["end"] - T0 == 40
+
+
+def test_flagship_plan_has_one_exchange_and_no_python(spark):
+    parsed = clicks.parse_lines(_log(spark, TRACE))
+    profiles = sessions.session_profiles(
+        sessions.assign_segments(routing.clean_click_events(clicks.accepted(parsed))))
+    plan = clickstream.summary_lines(profiles)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Python" not in plan
+
+
+def test_user_activity_share_sums_to_one(spark):
+    from conftest import sf_dir
+    rows = clickstream.user_activity_share(spark, sf_dir("sf0.001")).collect()
+    assert abs(sum(r["share"] for r in rows) - 1.0) < 1e-9
+    assert not any(r["split"] for r in rows)
+    low = clickstream.user_activity_share(spark, sf_dir("sf0.001"), rows_per_bucket=100).collect()
+    assert {r["user"] for r in low if r["split"]} == {r["user"] for r in rows if r["activity_rows"] > 100}
