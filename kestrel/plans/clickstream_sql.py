@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click-log parse and its reports,
+"""Independent SQL statements (DuckDB dialect) for the click-log parse and its reports,
 over the raw ``click_log`` table. Tests run it next to the Spark jobs and compare."""
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Flight delay job: features, scaling, three classifiers and their metrics.
 
-Train on 2007, test on 2008. The feature table is built with column
-expressions only (positional split, integer checks, holiday distance unrolled
-over the 22 holidays), so it is one narrow stage over the scan. Each job that
-fits models writes the feature table to the checkpoint folder once and reads
-it for scaling, fitting and scoring.
+Train on 2007, test on 2008. The feature table is a narrow stage over the
+scan (positional split, integer checks, each field parsed once) joined to a
+per-date holiday-distance lookup, so the holiday rule runs once per calendar
+day rather than once per flight. Each job that fits models writes the feature
+table to the checkpoint folder once and reads it for scaling, fitting and
+scoring.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight queries, over the raw
+"""Independent SQL statements (DuckDB dialect) for the flight queries, over the raw
 ``flight_lines`` table. Tests run it next to the Spark jobs and compare."""
 
 from __future__ import annotations

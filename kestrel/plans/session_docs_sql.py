@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session-document queries, over the
+"""Independent SQL statements (DuckDB dialect) for the session-document queries, over the
 raw ``session_docs`` table. Tests run it next to the Spark jobs and compare."""
 
 from __future__ import annotations

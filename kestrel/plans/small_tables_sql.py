@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lexicon, flower and feed queries,
+"""Independent SQL statements (DuckDB dialect) for the lexicon, flower and feed queries,
 over the raw line tables. Tests run it next to the Spark jobs and compare."""
 
 from __future__ import annotations

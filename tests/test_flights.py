@@ -13,7 +13,7 @@ from kestrel.plans import flights
 from kestrel.sources import flights as src
 
 
-def _java_period_days(h, d):
+def _calendar_period_days(h, d):
     """Days part of the calendar period from h to d, month by month (brute force)."""
     total = (d.year * 12 + d.month) - (h.year * 12 + h.month)
     days = d.day - h.day
@@ -33,7 +33,7 @@ def test_holiday_distance_every_day(spark):
     df = spark.createDataFrame([(d,) for d in dates], "d date")
     got = df.select("d", period_days(F.col("d")).alias("p"), true_days(F.col("d")).alias("t"))
     for r in got.collect():
-        assert r["p"] == min(3000, min(abs(_java_period_days(h, r["d"])) for h in hs))
+        assert r["p"] == min(3000, min(abs(_calendar_period_days(h, r["d"])) for h in hs))
         assert r["t"] == min(3000, min(abs((r["d"] - h).days) for h in hs))
     jan25 = got.filter(F.col("d") == dt.date(2007, 1, 25)).first()
     assert (jan25["p"], jan25["t"]) == (0, 10)
@@ -57,7 +57,7 @@ def test_features_and_outcomes(spark):
     lines = [
         "Year,Month,DayofMonth",                     # header
         "2007,1,2",                                   # short line
-        _line(),                                      # the saved first row
+        _line(),                                      # a complete record
         _line(dep="5", delay="14"), _line(dep="959", delay="15"), _line(dep="2400", cr=True),
         _line(cancelled="1", delay="NA"),             # cancelled
         _line(origin="SFO"),                          # other origin
@@ -84,21 +84,21 @@ def test_features_and_outcomes(spark):
     assert early == {1: "header", 2: "short_line"}
 
 
-# Counts recovered from the saved ratios of the three delay models.
-RECOVERED = {
+# Confusion counts of three models with their ratios to six places.
+KNOWN_COUNTS = {
     "logistic": ((61518, 136688, 103206, 33918), (0.373461, 0.644600, 0.472924, 0.591077)),
     "svm": ((61611, 136687, 103207, 33825), (0.373812, 0.645574, 0.473468, 0.591352)),
     "tree": ((16500, 215971, 23923, 78936), (0.408183, 0.172891, 0.242899, 0.693260)),
 }
 
 
-def test_metrics_reproduce_saved_ratios(spark):
-    rows = [(m, *c) for m, (c, _) in RECOVERED.items()] + [("none", 0, 5, 0, 3)]
+def test_metrics_reproduce_known_ratios(spark):
+    rows = [(m, *c) for m, (c, _) in KNOWN_COUNTS.items()] + [("none", 0, 5, 0, 3)]
     counts = spark.createDataFrame(rows, "model string, tp long, tn long, fp long, fn long")
     got = {r["model"]: r for r in metrics.with_binary_metrics(counts).collect()}
-    for m, (_, saved) in RECOVERED.items():
+    for m, (_, ratios) in KNOWN_COUNTS.items():
         r = got[m]
-        assert [round(r[k], 6) for k in ["precision", "recall", "f1", "accuracy"]] == list(saved)
+        assert [round(r[k], 6) for k in ["precision", "recall", "f1", "accuracy"]] == list(ratios)
     assert got["none"]["precision"] is None and got["none"]["f1"] is None
 
 

@@ -102,7 +102,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, name):
+def test_matches_sql_statement(spark, duck, name):
     job, sql = CASES[name]
     got = job(spark, sf_dir("sf0.01"))
     want = duck.execute(sql).fetchall()
@@ -117,7 +117,7 @@ ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_sql_statement(spark, name):
     job, sql = CASES[name]
     folder = sf_dir("odd")
     got = job(spark, folder)
