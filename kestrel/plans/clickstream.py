@@ -230,34 +230,53 @@ def _spelling(keys, names: list[str], several: str) -> F.Column:
 
 
 def field_name_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each spelling of the drifting field names occurs."""
-    lines = clicks.distinct_lines(table(spark, data_dir, "click_log"))
-    obj = clicks.with_json_object(lines.select("line"))
+    """How often each spelling of the drifting field names occurs.
+
+    Spellings are read per row first, so removing repeated rows shuffles only
+    the line's key and three short spellings, never the line itself.
+    """
+    lines = table(spark, data_dir, "click_log").select("log_file", "line_no", "line")
+    obj = clicks.with_json_object(lines)
     readable = obj.filter(F.col("_obj").isNotNull()).select(
+        "log_file", "line_no",
         F.json_object_keys(clicks.json_text()).alias("_keys"),
         F.coalesce(F.json_object_keys(F.col("_obj.payload")),
                    F.array().cast("array<string>")).alias("_pkeys"))
-    spelled = readable.select(F.inline(F.array(
-        F.struct(F.lit("session").alias("field"),
-                 _spelling(F.col("_keys"), ["sessionID", "session_id"], "both").alias("spelling")),
-        F.struct(F.lit("time").alias("field"),
-                 _spelling(F.col("_keys"), ["createdAt", "craetedAt", "created_at"], "several")
-                 .alias("spelling")),
-        F.struct(F.lit("item").alias("field"),
-                 _spelling(F.col("_pkeys"), ["itemId", "item_id"], "both").alias("spelling")),
-    )))
-    return spelled.groupBy("field", "spelling").agg(F.count(F.lit(1)).alias("lines"))
+    spelled = readable.select(
+        "log_file", "line_no",
+        _spelling(F.col("_keys"), ["sessionID", "session_id"], "both").alias("session"),
+        _spelling(F.col("_keys"), ["createdAt", "craetedAt", "created_at"], "several")
+        .alias("time"),
+        _spelling(F.col("_pkeys"), ["itemId", "item_id"], "both").alias("item"),
+    ).dropDuplicates(["log_file", "line_no"])
+    long = spelled.select(F.inline(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("spelling"))
+        for field in ["session", "time", "item"]])))
+    return long.groupBy("field", "spelling").agg(F.count(F.lit(1)).alias("lines"))
+
+
+MAX_BROADCAST_CANDIDATES = 5_000_000
 
 
 def click_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts delivered more than once, by position or as repeated rows.
 
-    Two aggregates: first per (text, position), spread evenly by the full key,
-    then per text with map-side partial aggregation, so a text repeated very
-    often (junk such as ``null``) never gathers its raw rows in one task.
+    Only repeated texts need their text shuffled. A first aggregate counts
+    rows per 64-bit hash of the text (map-side combined, no text moved); the
+    rows whose hash occurs at least twice are kept by a semi-join, broadcast
+    when the candidate set's checked size allows, and only those rows are
+    grouped by their exact text. Grouping per (text, position) first and then
+    per text, with partial aggregation, keeps a text repeated very often
+    (junk such as ``null``) from gathering its raw rows in one task.
     """
-    log = table(spark, data_dir, "click_log").filter(F.col("line") != "")
-    per_position = log.groupBy("line", "log_file", "line_no").agg(
+    log = (table(spark, data_dir, "click_log").filter(F.col("line") != "")
+           .select("log_file", "line_no", "line", F.xxhash64("line").alias("_h")))
+    candidates = (log.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") >= 2).select("_h"))
+    if candidates.count() <= MAX_BROADCAST_CANDIDATES:
+        candidates = F.broadcast(candidates)
+    repeated = log.join(candidates, "_h", "left_semi")
+    per_position = repeated.groupBy("line", "log_file", "line_no").agg(
         F.count(F.lit(1)).alias("copies"))
     per_text = per_position.groupBy("line").agg(
         F.min(F.struct("log_file", "line_no")).alias("_first"),

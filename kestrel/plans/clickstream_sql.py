@@ -183,3 +183,29 @@ SELECT user, count(*) AS activity_rows, CAST(sum(id_start) AS BIGINT) AS id_runs
        CAST(max(segment) AS BIGINT) AS segments
 FROM ({SEGMENTED_SQL}) GROUP BY user
 """
+
+
+def _spelling(keys: str, names: list[str], several: str) -> str:
+    present = " + ".join(f"CAST(list_contains({keys}, '{n}') AS INTEGER)" for n in names)
+    whens = " ".join(f"WHEN list_contains({keys}, '{n}') THEN '{n}'" for n in names)
+    return f"CASE WHEN {present} > 1 THEN '{several}' {whens} ELSE 'none' END"
+
+
+FIELD_NAME_DRIFT_REPORT_SQL = f"""
+WITH x AS ({_RESOLVED}),
+k AS (
+  SELECT json_keys(j) AS keys,
+    CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN json_keys(j, '$.payload')
+         ELSE [] END AS pkeys
+  FROM x WHERE j IS NOT NULL
+),
+s AS (
+  SELECT {_spelling('keys', ['sessionID', 'session_id'], 'both')} AS session,
+         {_spelling('keys', ['createdAt', 'craetedAt', 'created_at'], 'several')} AS time,
+         {_spelling('pkeys', ['itemId', 'item_id'], 'both')} AS item
+  FROM k
+)
+SELECT 'session' AS field, session AS spelling, count(*) AS lines FROM s GROUP BY 2
+UNION ALL SELECT 'time', time, count(*) FROM s GROUP BY 2
+UNION ALL SELECT 'item', item, count(*) FROM s GROUP BY 2
+"""

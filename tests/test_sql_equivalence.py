@@ -57,6 +57,8 @@ CASES = {
     "playback_events": (clickstream.playback_events, csql.PLAYBACK_EVENTS_SQL),
     "resume_positions": (clickstream.resume_positions, csql.RESUME_POSITIONS_SQL),
     "clickstream_summary": (clickstream.clickstream_summary, csql.CLICKSTREAM_SUMMARY_SQL),
+    "field_name_drift_report": (clickstream.field_name_drift_report,
+                                csql.FIELD_NAME_DRIFT_REPORT_SQL),
     "segment_counts": (clickstream.segment_counts, csql.SEGMENT_COUNTS_SQL),
     "session_doc_reject_report": (session_docs.session_doc_reject_report,
                                   dsql.SESSION_DOC_REJECT_REPORT_SQL),
@@ -113,7 +115,8 @@ def test_matches_sql_statement(spark, duck, name):
 ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
              "flight_feature_table", "parse_lexicon_lines", "parse_flower_lines",
              "feed_lateness_report", "click_line_duplicates", "clickstream_summary",
-             "segment_counts", "session_doc_reject_report", "summarize_session_docs"]
+             "segment_counts", "session_doc_reject_report", "summarize_session_docs",
+             "field_name_drift_report"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
