@@ -209,3 +209,43 @@ SELECT 'session' AS field, session AS spelling, count(*) AS lines FROM s GROUP B
 UNION ALL SELECT 'time', time, count(*) FROM s GROUP BY 2
 UNION ALL SELECT 'item', item, count(*) FROM s GROUP BY 2
 """
+
+_CONSUMED = f"""
+SELECT user, segment, item,
+       bool_or(kind = 'played') AS p, bool_or(kind = 'rated') AS r, bool_or(kind = 'reviewed') AS w
+FROM ({SEGMENTED_SQL})
+WHERE kind IN ('played', 'rated', 'reviewed') AND item IS NOT NULL
+GROUP BY user, segment, item
+"""
+
+ITEM_CONSUMPTION_COUNTS_SQL = f"""
+SELECT item, count(*) AS segments, count(DISTINCT user) AS users,
+       count(*) FILTER (WHERE p) AS played_segments, count(*) FILTER (WHERE r) AS rated_segments,
+       count(*) FILTER (WHERE w) AS reviewed_segments
+FROM ({_CONSUMED}) GROUP BY item
+"""
+
+TOP_CONSUMED_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY segments DESC, item ASC) AS INTEGER) AS rank,
+       item, segments, users
+FROM ({ITEM_CONSUMPTION_COUNTS_SQL})
+ORDER BY segments DESC, item ASC LIMIT 20
+"""
+
+KID_SESSION_SHARE_SQL = f"""
+WITH p AS (
+  SELECT user, segment, min(ts) AS start_ts,
+         arg_max(kid_signal, pos) FILTER (WHERE kid_signal IS NOT NULL) AS kid
+  FROM ({SEGMENTED_SQL}) GROUP BY user, segment
+),
+d AS (
+  SELECT DATE '1970-01-01' + CAST(floor(start_ts / 86400) AS INTEGER) AS day,
+         count(*) AS segments, count(*) FILTER (WHERE kid) AS kid_segments,
+         count(*) FILTER (WHERE NOT kid) AS adult_segments,
+         count(*) FILTER (WHERE kid IS NULL) AS unknown_segments
+  FROM p GROUP BY 1
+)
+SELECT *, CASE WHEN kid_segments + adult_segments > 0
+               THEN kid_segments / (kid_segments + adult_segments) END AS kid_share
+FROM d
+"""

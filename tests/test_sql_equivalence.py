@@ -60,6 +60,10 @@ CASES = {
     "field_name_drift_report": (clickstream.field_name_drift_report,
                                 csql.FIELD_NAME_DRIFT_REPORT_SQL),
     "segment_counts": (clickstream.segment_counts, csql.SEGMENT_COUNTS_SQL),
+    "item_consumption_counts": (clickstream.item_consumption_counts,
+                                csql.ITEM_CONSUMPTION_COUNTS_SQL),
+    "top_consumed_items": (clickstream.top_consumed_items, csql.TOP_CONSUMED_ITEMS_SQL),
+    "kid_session_share": (clickstream.kid_session_share, csql.KID_SESSION_SHARE_SQL),
     "session_doc_reject_report": (session_docs.session_doc_reject_report,
                                   dsql.SESSION_DOC_REJECT_REPORT_SQL),
     "summarize_session_docs": (session_docs.summarize_session_docs,
