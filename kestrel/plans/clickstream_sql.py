@@ -125,25 +125,27 @@ _COLS = "user, session, ts, received_at, log_file, line_no"
 # Activity rows: one to three per routed event, as the routing defines them.
 ACTIVITY_SQL = f"""
 WITH e AS ({PARSED_CLICKS_SQL})
-SELECT {_COLS}, 0 AS sub, 'close' AS kind, NULL AS item, new_value <> 'kid' AS kid_signal
+SELECT {_COLS}, 0 AS sub, 'close' AS kind, NULL AS item, CAST([] AS VARCHAR[]) AS items,
+       new_value <> 'kid' AS kid_signal
   FROM e WHERE type = 'Account' AND sub_action = 'parentalControls'
-UNION ALL SELECT {_COLS}, 1, 'open', NULL, new_value = 'kid'
+UNION ALL SELECT {_COLS}, 1, 'open', NULL, [], new_value = 'kid'
   FROM e WHERE type = 'Account' AND sub_action = 'parentalControls'
-UNION ALL SELECT {_COLS}, 0, 'action', NULL, false
+UNION ALL SELECT {_COLS}, 0, 'action', NULL, [], false
   FROM e WHERE type = 'Account' AND sub_action IS DISTINCT FROM 'parentalControls'
-UNION ALL SELECT {_COLS}, 0, 'action', NULL, CASE WHEN type = 'VerifyPassword' THEN false END
+UNION ALL SELECT {_COLS}, 0, 'action', NULL, [], CASE WHEN type = 'VerifyPassword' THEN false END
   FROM e WHERE type IN ('Login', 'Logout', 'Queue', 'VerifyPassword')
 UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'AddToQueue' THEN 'queued' WHEN 'Hover' THEN 'hover'
-                                 ELSE 'browsed' END, item, NULL
+                                 ELSE 'browsed' END, item, [], NULL
   FROM e WHERE type IN ('AddToQueue', 'Hover', 'ItemPage')
-UNION ALL SELECT {_COLS}, unnest([0, 1, 2]), unnest(['popular', 'recommended', 'recent']), NULL, NULL
+UNION ALL SELECT {_COLS}, unnest([0, 1, 2]), unnest(['popular', 'recommended', 'recent']), NULL,
+                 unnest([popular, recommended, recent]), NULL
   FROM e WHERE type = 'Home'
 UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'Search' THEN 'searched' ELSE 'recommendations' END,
-                 NULL, NULL
+                 NULL, CASE type WHEN 'Search' THEN results ELSE recs END, NULL
   FROM e WHERE type IN ('Recommendations', 'Search')
-UNION ALL SELECT {_COLS}, 0, 'played', item, NULL
+UNION ALL SELECT {_COLS}, 0, 'played', item, [], NULL
   FROM e WHERE type IN ({_PLAYBACK}) AND NOT payload_empty
-UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'Rate' THEN 'rated' ELSE 'reviewed' END, item, NULL
+UNION ALL SELECT {_COLS}, 0, CASE type WHEN 'Rate' THEN 'rated' ELSE 'reviewed' END, item, [], NULL
   FROM e WHERE type IN ('Rate', 'WriteReview')
 """
 
@@ -249,3 +251,20 @@ SELECT *, CASE WHEN kid_segments + adult_segments > 0
                THEN kid_segments / (kid_segments + adult_segments) END AS kid_share
 FROM d
 """
+
+RECOMMENDATION_HIT_RATE_SQL = f"""
+WITH p AS (
+  SELECT user, segment,
+    coalesce(list_filter(list_distinct(flatten(list(items) FILTER (
+      WHERE kind IN ('popular', 'recommended', 'recommendations', 'searched')))),
+      lambda x: x IS NOT NULL), []) AS shown,
+    coalesce(list_distinct(list(item) FILTER (
+      WHERE kind IN ('played', 'rated', 'reviewed') AND item IS NOT NULL)), []) AS consumed
+  FROM ({SEGMENTED_SQL}) GROUP BY user, segment
+)
+SELECT user, CAST(segment AS BIGINT) AS segment, CAST(len(shown) AS BIGINT) AS shown_items,
+       CAST(len(consumed) AS BIGINT) AS consumed_items,
+       CAST(len(list_intersect(shown, consumed)) AS BIGINT) AS hits,
+       CASE WHEN len(shown) > 0 THEN len(list_intersect(shown, consumed)) / len(shown) END AS hit_rate
+FROM p
+"""

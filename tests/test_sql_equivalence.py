@@ -64,6 +64,8 @@ CASES = {
                                 csql.ITEM_CONSUMPTION_COUNTS_SQL),
     "top_consumed_items": (clickstream.top_consumed_items, csql.TOP_CONSUMED_ITEMS_SQL),
     "kid_session_share": (clickstream.kid_session_share, csql.KID_SESSION_SHARE_SQL),
+    "recommendation_hit_rate": (clickstream.recommendation_hit_rate,
+                                csql.RECOMMENDATION_HIT_RATE_SQL),
     "session_doc_reject_report": (session_docs.session_doc_reject_report,
                                   dsql.SESSION_DOC_REJECT_REPORT_SQL),
     "summarize_session_docs": (session_docs.summarize_session_docs,
