@@ -162,3 +162,20 @@ g AS (
 SELECT first[1] AS first_file, first[2] AS first_line_no, positions, CAST(copies AS BIGINT) AS copies
 FROM g WHERE copies >= 2
 """
+
+SPECIES_NB_PREDICTIONS_SQL = f"""
+WITH f AS ({SPECIES_FEATURE_TABLE_SQL}),
+m AS ({SPECIES_NAIVE_BAYES_SQL}),
+s AS (
+  SELECT f.src_file, f.line_no, f.label, m.label AS c,
+         any_value(m.log_prior) + sum(m.log_likelihood * CASE m.feature
+             WHEN 'petal_l' THEN f.petal_l WHEN 'petal_w' THEN f.petal_w
+             WHEN 'sepal_l' THEN f.sepal_l ELSE f.sepal_w END) AS score
+  FROM f, m GROUP BY f.src_file, f.line_no, f.label, m.label
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY src_file, line_no ORDER BY score DESC, c ASC) AS rn
+  FROM s
+)
+SELECT src_file, line_no, label, c AS prediction, c = label AS correct FROM r WHERE rn = 1
+"""

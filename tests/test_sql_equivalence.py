@@ -44,6 +44,7 @@ CASES = {
     "species_feature_table": (classify.species_feature_table, ssql.SPECIES_FEATURE_TABLE_SQL),
     "species_feature_stats": (classify.species_feature_stats, ssql.SPECIES_FEATURE_STATS_SQL),
     "species_naive_bayes": (classify.species_naive_bayes, ssql.SPECIES_NAIVE_BAYES_SQL),
+    "species_nb_predictions": (classify.species_nb_predictions, ssql.SPECIES_NB_PREDICTIONS_SQL),
     "live_log_window": (live_log.live_log_window, ssql.LIVE_LOG_WINDOW_SQL),
     "message_rate_per_window": (live_log.message_rate_per_window, ssql.MESSAGE_RATE_PER_WINDOW_SQL),
     "feed_lateness_report": (live_log.feed_lateness_report, ssql.FEED_LATENESS_REPORT_SQL),
