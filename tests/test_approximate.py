@@ -63,3 +63,28 @@ def test_duration_quantiles_within_one_percent_of_rank(spark):
             slack = math.floor(0.01 * n)
             window = values[max(0, target - 1 - slack):min(n, target + slack)]
             assert r[col] in window
+
+
+def test_delay_quantiles_within_one_percent_of_rank(spark):
+    from kestrel.plans import flights
+    from kestrel.plans import flights_sql as fsql
+    con = duckdb.connect()
+    path = os.path.join(sf_dir("sf0.01"), "flight_lines.parquet")
+    con.execute(f"CREATE VIEW flight_lines AS SELECT * FROM read_parquet('{path}')")
+    rows = con.execute(f"""
+        SELECT y, mo, delay FROM ({fsql.TYPED_FLIGHTS_SQL})
+        WHERE cancelled = '0' AND delay IS NOT NULL AND y IS NOT NULL
+          AND mo BETWEEN 1 AND 12""").fetchall()
+    delays = {}
+    for y, mo, d in rows:
+        delays.setdefault((y, mo), []).append(float(d))
+    got = flights.approx_delay_quantiles(spark, sf_dir("sf0.01")).collect()
+    assert {(r["year"], r["month"]) for r in got} == set(delays)
+    for r in got:
+        values = sorted(delays[(r["year"], r["month"])])
+        n = len(values)
+        assert r["flights"] == n
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            target = math.ceil(q * n)
+            slack = math.floor(0.01 * n)
+            assert r[col] in values[max(0, target - 1 - slack):min(n, target + slack)]
