@@ -56,3 +56,18 @@ SELECT doc_file, line_no,
     || kid_text || ',' || array_to_string(items, ',') AS line
 FROM a
 """
+
+# Positions of the final snapshot per (user, session, start), nulls forming
+# their own groups: largest end, then largest doc_file, then largest line_no.
+LATEST_SESSION_DOC_KEYS_SQL = f"""
+WITH a AS (
+  SELECT doc_file, line_no, json_extract_string(j, '$.user') AS user,
+         json_extract_string(j, '$.session') AS session, start_ts, end_ts
+  FROM ({_CLASSIFIED}) WHERE reason IS NULL
+)
+SELECT doc_file, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY user, session, start_ts
+                               ORDER BY end_ts DESC, doc_file DESC, line_no DESC) AS rn
+  FROM a)
+WHERE rn = 1
+"""

@@ -128,3 +128,21 @@ def test_session_doc_rules(spark):
     assert (parsed[6]["start"], parsed[6]["end"]) == (-5, -3)
     reasons = {r["line_no"]: r["reason"] for r in docs.session_doc_rejects(df).collect()}
     assert reasons == {2: "blank", 3: "unparseable", 4: "bad_number"}
+
+
+def test_latest_session_docs_keep_final_snapshots(spark):
+    import os
+
+    import duckdb
+
+    from conftest import sf_dir
+    from kestrel.plans import session_docs
+    from kestrel.plans import session_docs_sql as dsql
+    for folder in [sf_dir("sf0.01"), sf_dir("odd")]:
+        con = duckdb.connect()
+        path = os.path.join(folder, "session_docs.parquet")
+        con.execute(f"CREATE VIEW session_docs AS SELECT * FROM read_parquet('{path}')")
+        want = sorted(con.execute(dsql.LATEST_SESSION_DOC_KEYS_SQL).fetchall())
+        got = sorted((r["doc_file"], r["line_no"])
+                     for r in session_docs.latest_session_docs(spark, folder).collect())
+        assert got == want
