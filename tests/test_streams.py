@@ -124,3 +124,24 @@ def test_live_view_bounds_and_error_search(spark):
     counts = {r["window_start"]: r for r in live_log.message_rate_per_window(spark, feed_dir).collect()}
     w = counts[(base + dt.timedelta(seconds=11)).replace(tzinfo=None)]
     assert (w["lines"], w["nonempty_lines"], w["error_lines"]) == (3, 2, 1)
+
+
+def test_console_windows_hold_first_ten_lines(spark):
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    base = dt.datetime(2013, 5, 8, 8, 0, 0, tzinfo=UTC)
+    # Made-up burst: 25 lines in one second, then one line 3 s later.
+    rows = [(i, base, f"line {i}") for i in range(1, 26)]
+    rows.append((26, base + dt.timedelta(seconds=3), "later"))
+    spark.createDataFrame(rows, "msg_id bigint, received_at timestamp, line string") \
+        .coalesce(1).write.parquet(os.path.join(feed_dir, "message_feed.parquet"))
+    out = live_log.live_log_console(spark, feed_dir).collect()
+    per_window = {}
+    for r in out:
+        per_window.setdefault(r["window_start"], []).append(r["msg_id"])
+    # the burst second lies in 10 windows, each showing its first 10 lines
+    assert len(per_window) == 13
+    for ids in per_window.values():
+        assert len(ids) <= 10
+    start = base.replace(tzinfo=None)
+    assert sorted(per_window[start]) == list(range(1, 11))
+    assert sorted(per_window[start + dt.timedelta(seconds=3)]) == [26]
