@@ -123,7 +123,9 @@ ODD_CASES = ["parse_click_events", "click_reject_report", "parse_flight_lines",
              "flight_feature_table", "parse_lexicon_lines", "parse_flower_lines",
              "feed_lateness_report", "click_line_duplicates", "clickstream_summary",
              "segment_counts", "session_doc_reject_report", "summarize_session_docs",
-             "field_name_drift_report"]
+             "field_name_drift_report", "sentiment_lexicon_buckets", "species_feature_table",
+             "flight_reject_report", "item_consumption_counts", "recommendation_hit_rate",
+             "kid_session_share"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
