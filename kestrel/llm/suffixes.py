@@ -204,7 +204,7 @@ def reaches(before: list[bytes], suffixes: list[bytes], length: int = LENGTH) ->
 
 
 def _sorted_reach(found: DataFrame, batches: int) -> DataFrame:
-    """around, before, after for surroundings (around, core, copies, room, back, raw) of bounded groups."""
+    """around, before, after for surroundings (around, core, copies, room, moved, back, raw) of bounded groups."""
 
     def sort(rows: pa.Table) -> pa.Table:
         back, raw = rows.column("back").to_pylist(), rows.column("raw").to_pylist()
@@ -212,8 +212,9 @@ def _sorted_reach(found: DataFrame, batches: int) -> DataFrame:
         suffixes = [r[b:] for r, b in zip(raw, back)]
         before = [r[:b][::-1] for r, b in zip(raw, back)]
         out = [(b, len(s)) if c > 1 and b + len(s) >= LENGTH else (0, 0) for b, s, c in zip(back, suffixes, copies)]
-        for width in np.unique(room).tolist():
-            of = np.flatnonzero(room == width)
+        moved = rows.column("moved").to_numpy()
+        for width, shift in sorted(set(zip(room.tolist(), moved.tolist()))):
+            of = np.flatnonzero((room == width) & (moved == shift))
             for group in shallow_groups([suffixes[i] for i in of], LENGTH - width):
                 if len(group) > 1:
                     own = of[group].tolist()
@@ -223,7 +224,7 @@ def _sorted_reach(found: DataFrame, batches: int) -> DataFrame:
                          pa.array([o[1] for o in out], pa.int64())], ["around", "before", "after"])
 
     batch = F.pmod(F.xxhash64("core"), F.lit(batches))
-    return found.select(batch.alias("batch"), "around", "copies", "room", "back", "raw").groupBy("batch").applyInArrow(
+    return found.select(batch.alias("batch"), "around", "copies", "room", "moved", "back", "raw").groupBy("batch").applyInArrow(
         sort, "around long, before long, after long").where("after > 0")
 
 
@@ -241,14 +242,16 @@ def _reach(found: DataFrame, most: int) -> DataFrame:
                    (F.col("back") - half - 1).alias("back"),
                    F.expr(f"substring(raw, 1, back - int(floor(room / 2)) - 1 + {LENGTH})").alias("raw"))
     halves = found.join(sizes, "core", "left_semi").select(
-        "around", "copies", F.col("core").alias("above"), F.explode(F.array(near, far)).alias("h"))
+        "around", "copies", "moved", F.explode(F.array(near, far)).alias("h"))
     core = F.expr(f"substring(h.raw, h.back + 1, {LENGTH} - h.room)")
-    # The core above stays part of the key: else a string could meet itself by way of another anchor.
+    # Only pieces equally far from their anchors meet: else a string could meet itself by way of another anchor.
+    moved = F.col("moved") + F.col("h.shift")
     halves = saved(halves.where((F.col("h.room") >= 0) & (F.col("h.back") >= 0) & (F.length("h.raw") >= LENGTH)).select(
-        "around", "copies", "h.*", F.xxhash64("above", core, "h.room").alias("core"),
-        F.xxhash64("above", "h.raw", "h.back", "h.room").alias("part")), "halves")
+        "around", "copies", "h.*", moved.alias("now"), F.xxhash64(core, "h.room", moved).alias("core"),
+        F.xxhash64("h.raw", "h.back", "h.room", moved).alias("part")), "halves")
     met = halves.groupBy(F.col("part").alias("around")).agg(
-        F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in ("core", "room", "back", "raw")])
+        F.sum("copies").alias("copies"), F.first("now").alias("moved"),
+        *[F.first(c).alias(c) for c in ("core", "room", "back", "raw")])
     below = _reach(saved(met, "halves-met"), most).withColumnRenamed("around", "part")
     back = halves.join(below, "part").select(
         "around", (F.col("before") + F.col("shift")).alias("before"), (F.col("after") - F.col("shift")).alias("after"))
@@ -260,7 +263,7 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     listed = wanted.groupBy("doc", "text_key").agg(
         F.collect_list(F.struct("around", "core", "copies", "place")).alias("wanted"))
     cut = F.transform("wanted", lambda w: F.struct(
-        w["around"].alias("around"), w["core"].alias("core"), w["copies"].alias("copies"), F.lit(ROOM).alias("room"),
+        w["around"].alias("around"), w["core"].alias("core"), w["copies"].alias("copies"), F.lit(ROOM).alias("room"), F.lit(0).alias("moved"),
         F.least(w["place"], F.lit(ROOM)).cast("int").alias("back"),
         F.substring(F.col("raw"), F.greatest(w["place"] - ROOM, F.lit(0)).cast("int") + 1,
                     F.least(w["place"], F.lit(ROOM)).cast("int") + LENGTH).alias("raw")))
