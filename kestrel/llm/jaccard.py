@@ -141,20 +141,29 @@ def _split(members: DataFrame, contents: DataFrame, similarity: float) -> DataFr
         choose, "set long, size int, copies long, path long")
 
 
-def _matrix(bags: list[np.ndarray], of: np.ndarray) -> np.ndarray:
-    """One row per bag: which of the sorted elements ``of`` it has."""
-    out = np.zeros((len(bags), len(of)), np.float32)
-    for row, bag in enumerate(bags):
-        at = np.searchsorted(of, bag)
-        at[at == len(of)] = 0
-        out[row, at[of[at] == bag] if len(of) else []] = 1
+def _matrix(bags: list[np.ndarray]) -> np.ndarray:
+    """One row per bag: which of the elements that two bags or more have it has."""
+    rows = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    _, at, n = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    column = np.cumsum(n > 1) - 1
+    met = n[at] > 1
+    out = np.zeros((len(bags), max(0, int(column[-1]) + 1) if len(column) else 0), np.float32)
+    out[rows[met], column[at[met]]] = 1
     return out
 
 
-def _shared(bags: list[np.ndarray]) -> np.ndarray:
-    """The elements that two bags or more have."""
-    found, n = np.unique(np.concatenate(bags), return_counts=True)
-    return found[n > 1]
+def _possible(bags: list[np.ndarray], similarity: float) -> np.ndarray:
+    """The bags that share enough elements with all others together to be linked with one."""
+    live = np.arange(len(bags))
+    while len(live):
+        sizes = np.array([len(bags[i]) for i in live])
+        _, at, n = np.unique(np.concatenate([bags[i] for i in live]), return_inverse=True, return_counts=True)
+        met = np.bincount(np.repeat(np.arange(len(live)), sizes), n[at] > 1, len(live))
+        enough = met >= similarity * sizes - 1e-3
+        if enough.all():
+            break
+        live = live[enough]
+    return live
 
 
 def compare(path: int, half: np.ndarray, bags: list[np.ndarray], paths: list[np.ndarray],
@@ -163,10 +172,17 @@ def compare(path: int, half: np.ndarray, bags: list[np.ndarray], paths: list[np.
 
     ``half`` is 0 throughout, or tells two blocks apart, of which only pairs across count.
     """
-    sizes = np.array([len(b) for b in bags], np.float32)
-    of, earlier = _matrix(bags, _shared(bags)), [p[p < path] for p in paths]
-    before = _matrix(earlier, _shared(earlier))
     links, first = np.zeros(len(bags), np.int64), np.arange(len(bags))
+    live = _possible(bags, similarity)
+    if len(live) < 2:
+        return links, first
+    if len(live) < len(bags):
+        few = [[x[i] for i in live] for x in (bags, paths)]
+        found, root = compare(path, half[live], *few, copies[live], similarity)
+        links[live], first[live] = found, live[root]
+        return links, first
+    sizes = np.array([len(b) for b in bags], np.float32)
+    of, before = _matrix(bags), _matrix([p[p < path] for p in paths])
     for start in range(0, len(bags), STRIP):
         rows = slice(start, start + STRIP)
         both = of[rows] @ of.T

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Words and word stems remembered in each Python process, and the longest of them.
-MOST_WORDS = 300_000
-MOST_STEMS = 700_000
+MOST_WORDS = 500_000
+MOST_STEMS = 1_500_000
 LONGEST = 64
 
 
