@@ -28,7 +28,8 @@ PAYLOAD_SCHEMA = T.StructType(
      for name in ["itemId", "item_id", "subAction", "new", "marker", "rating", "length"]]
     + [T.StructField(name, T.ArrayType(T.StringType())) for name in _LIST_FIELDS]
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                 "allowSingleQuotes": "false"}
 
 EVENT_COLUMNS = [
     "log_file", "line_no", "received_at", "user", "session", "ts", "type", "item",
@@ -54,13 +55,14 @@ def _is_object(parsed: Column) -> Column:
 def with_json_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_obj``: the line parsed as a JSON object as is, else after turning
     every doubled quote into one; null when neither reads as an object."""
-    as_is = lines.withColumn("_obj1", _object(F.col(line_col)))
+    # Generators keep Spark from copying the parse into every column and filter.
+    as_is = lines.withColumn("_obj1", F.explode(F.array(_object(F.col(line_col)))))
     repaired_text = F.replace(F.col(line_col), F.lit('""'), F.lit('"'))
     repaired = _object(repaired_text)
     return as_is.withColumn(
         "_obj",
-        F.when(_is_object(F.col("_obj1")), F.col("_obj1"))
-        .otherwise(F.when(_is_object(repaired), repaired)),
+        F.explode(F.array(F.when(_is_object(F.col("_obj1")), F.col("_obj1"))
+                          .otherwise(F.when(_is_object(repaired), repaired)))),
     ).drop("_obj1")
 
 
@@ -85,7 +87,8 @@ def parse_lines(click_log: DataFrame) -> DataFrame:
     obj = with_json_object(click_log.select("log_file", "line_no", "received_at", "line"))
     o = F.col("_obj")
     payload_text = o["payload"]
-    payload = F.from_json(payload_text, PAYLOAD_SCHEMA)
+    obj = obj.withColumn("_payload", F.explode(F.array(F.from_json(payload_text, PAYLOAD_SCHEMA))))
+    payload = F.col("_payload")
     time_text = F.coalesce(o["createdAt"], o["craetedAt"], o["created_at"])
     typed = obj.select(
         "log_file", "line_no", "received_at", "line",

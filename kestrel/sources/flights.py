@@ -22,7 +22,8 @@ FLIGHT_COLUMNS = ["src_file", "line_no", *FIELDS.values()]
 def split_lines(flight_lines: DataFrame) -> DataFrame:
     """Every line with its fields, an ``outcome`` for headers and short lines."""
     fields = F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
-    split = flight_lines.select("src_file", "line_no", fields.alias("_f"))
+    # A generator keeps Spark from copying the split into every column and filter.
+    split = flight_lines.select("src_file", "line_no", F.explode(F.array(fields)).alias("_f"))
     outcome = (F.when(F.col("_f")[0] == "Year", F.lit("header"))
                .when(F.size("_f") < MIN_FIELDS, F.lit("short_line")))
     return split.select(

@@ -44,8 +44,8 @@ def parse_lines(session_docs: DataFrame) -> DataFrame:
     """Every line with its typed columns and a ``reason`` (null when accepted)."""
     parsed = session_docs.select(
         "doc_file", "line_no", "line",
-        F.from_json(F.col("line"), DOC_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-        .alias("_doc"))
+        F.explode(F.array(F.from_json(F.col("line"), DOC_SCHEMA, {
+            "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}))).alias("_doc"))
     d = F.col("_doc")
     is_object = d.isNotNull() & (d["_corrupt"].isNull()
                                  | F.json_object_keys(F.col("line")).isNotNull())

@@ -71,9 +71,10 @@ def flower_rejects(lines: DataFrame) -> DataFrame:
 PASSENGER_FIELDS = ["survived", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket",
                     "fare", "cabin", "embarked"]
 # A field is either quoted (commas literal, "" for a quote) or unquoted.
-_FIELD = r'(?:"(?:[^"]|"")*"|(?!")[^,]*)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*$"
-_EACH_FIELD = rf'(?<=^|,)("(?:[^"]|"")*"|(?!")[^,]*)'
+# Possessive repeats take a field of any length without growing the stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_EACH_FIELD = rf'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def passenger_lines(lines: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def passenger_lines(lines: DataFrame) -> DataFrame:
         .otherwise(f))
     parsed = lines.select(
         "src_file", "line_no", F.col("line").rlike(_RECORD).alias("_ok"),
-        unquoted.alias("_f"))
+        F.explode(F.array(unquoted)).alias("_f"))
     reason = (F.when(~F.col("_ok"), F.lit("unterminated_quote"))
               .when(F.size("_f") < len(PASSENGER_FIELDS), F.lit("too_few_fields")))
     return parsed.select(

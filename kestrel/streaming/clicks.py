@@ -89,7 +89,8 @@ def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: s
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not touched:
         return rows
-    existing = (spark.read.parquet(store).filter(F.col(partition_col).isin(touched))
+    # A store without files yet has no schema of its own.
+    existing = (spark.read.schema(rows.schema).parquet(store).filter(F.col(partition_col).isin(touched))
                 .select(partition_col, *keys))
     return rows.join(existing, [partition_col, *keys], "left_anti")
 
@@ -105,7 +106,7 @@ def ingest_batch(batch: DataFrame, events_path: str, quarantine_path: str) -> No
         day = landing_day(F.col("log_file")).alias("log_day")
         good = clicks.accepted(parsed).withColumn("log_day", day)
         bad = clicks.rejected(parsed).withColumn("log_day", day)
-        (_new_rows(spark, good, events_path, "log_day").repartition("log_day")
+        (_new_rows(spark, good, events_path, "log_day").hint("rebalance", "log_day")
          .write.mode("append").partitionBy("log_day").parquet(events_path))
         (_new_rows(spark, bad, quarantine_path, "log_day")
          .write.mode("append").partitionBy("log_day").parquet(quarantine_path))
@@ -136,7 +137,8 @@ def stream_click_ingest(spark: SparkSession, data_dir: str, state_dir: str | Non
     state_dir = state_dir or scratch_path(spark, "click-ingest")
     query = start_click_ingest(spark, os.path.join(data_dir, "click_log.parquet"), state_dir)
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(state_dir, "events")).select(*clicks.EVENT_COLUMNS)
+    schema = clicks.accepted(clicks.parse_lines(spark.createDataFrame([], CLICK_LOG_SCHEMA))).schema
+    return spark.read.schema(schema).parquet(os.path.join(state_dir, "events")).select(*clicks.EVENT_COLUMNS)
 
 
 # --- incremental session profiles --------------------------------------------
@@ -158,7 +160,9 @@ class SessionStore:
         self.rows_per_bucket = rows_per_bucket
 
     def _snapshot_names(self) -> list[str]:
-        return [d for d in _list_dirs(self.spark, self.snapshots) if d.startswith("snap=")]
+        """Snapshots that were written to the end."""
+        return [d for d in _list_dirs(self.spark, self.snapshots) if d.startswith("snap=")
+                and _exists(self.spark, os.path.join(self.snapshots, d, "_SUCCESS"))]
 
     def latest(self, before: str | None = None) -> str | None:
         names = [n for n in self._snapshot_names() if before is None or n < f"snap={before}"]
@@ -168,7 +172,8 @@ class SessionStore:
         path = self.latest()
         if path is None:
             return self.spark.createDataFrame([], _profile_ddl())
-        return self.spark.read.parquet(path).select(*sessions.PROFILE_COLUMNS)
+        return (self.spark.read.schema(_profile_ddl(with_bucket=True)).parquet(path)
+                .select(*sessions.PROFILE_COLUMNS))
 
     def apply(self, lines: DataFrame, label: str) -> None:
         """Add one batch of raw click lines and write snapshot ``label``.
@@ -194,27 +199,27 @@ class SessionStore:
         # Used by the append alone, so it is never recomputed after it.
         new = _new_rows(spark, activity, self.events, "user_bucket", keys=[*KEYS, "sub"],
                         touched=buckets)
-        (new.repartition("user_bucket").write.mode("append")
+        (new.hint("rebalance", "user_bucket").write.mode("append")
          .partitionBy("user_bucket").parquet(self.events))
         base = self.latest(before=label)
         target = os.path.join(self.snapshots, f"snap={label}")
         fresh = None
         if buckets:
-            stored = (spark.read.parquet(self.events)
+            stored = (spark.read.schema(activity.schema).parquet(self.events)
                       .filter(F.col("user_bucket").isin(buckets))
                       .join(touched, ["user", "user_bucket"], "left_semi")
                       .select(*routing.ACTIVITY_COLUMNS))
             fresh = (sessions.build_session_profiles(stored, self.rows_per_bucket)
                      .withColumn("user_bucket", user_bucket(F.col("user"), self.buckets)))
         if base is not None:
-            kept = spark.read.parquet(base)
+            kept = spark.read.schema(_profile_ddl(with_bucket=True)).parquet(base)
             if buckets:
                 kept = kept.join(touched, ["user", "user_bucket"], "left_anti")
             out = kept if fresh is None else kept.unionByName(fresh)
         else:
             out = fresh if fresh is not None else spark.createDataFrame(
                 [], _profile_ddl(with_bucket=True))
-        (out.repartition("user_bucket").write.mode("overwrite")
+        (out.hint("rebalance", "user_bucket").write.mode("overwrite")
          .partitionBy("user_bucket").parquet(target))
 
 
