@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kestrel.session import scratch_path
 
 #: Words are runs of anything but these ASCII separators.
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
