@@ -34,3 +34,25 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
         F.format_string("%04d-%02d-%02d", year.try_cast("int"), month.try_cast("int"),
                         day.try_cast("int")),
         "yyyy-MM-dd")
+
+
+# A JSON number after any run of other text and whole strings, from where the last match ended.
+_NUMBER = (r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}\]])')
+# Numbers that a JSON reader writes in another way: fractions, exponents and minus zero.
+_REWRITTEN_NUMBER = r'[:,\[]\s*-?(?:0\b|\d+[.eE])'
+
+
+def numbers_as_written(json: Column) -> Column:
+    """JSON text with its numbers in quotes, so that ``1.50`` reads as the text ``1.50``.
+
+    Texts whose numbers read back unchanged anyway are left alone.
+    """
+    return F.when(json.rlike(_REWRITTEN_NUMBER),
+                  F.regexp_replace(json, _NUMBER, '$1"$2"')).otherwise(json)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space after it."""
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(length == 2, F.lit(False))

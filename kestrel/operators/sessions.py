@@ -32,6 +32,7 @@ from kestrel.operators.routing import ORDER_COLUMNS
 LIST_KINDS = ["popular", "recommended", "recent", "recommendations", "searched",
               "hover", "browsed", "queued"]
 ITEM_KINDS = ["hover", "browsed", "queued"]
+LAST_VALUE_KINDS = ["played", "rated", "reviewed"]
 
 PROFILE_COLUMNS = [
     "user", "segment", "session", "start", "end", "kid", *LIST_KINDS, "actions",
@@ -211,10 +212,40 @@ def finish_profile(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def session_profiles(segmented: DataFrame) -> DataFrame:
-    """One profile per (user, segment) from rows carrying ``segment``."""
-    agg = segmented.groupBy("user", "segment").agg(
-        *[expr.alias(name) for name, expr in profile_aggregates()])
-    return finish_profile(agg)
+    """One profile per (user, segment) from rows carrying ``segment``.
+
+    A first aggregate keeps the last value per item of the played, rated and
+    reviewed kinds, so a player that reports its position every second adds one
+    entry per item to the profile's group, not one per report.
+    """
+    k = order_key()
+    kind = F.col("kind")
+    per_item = F.when(kind.isin(*LAST_VALUE_KINDS) & F.col("item").isNotNull(),
+                      F.struct("kind", "item"))
+    lists = [(name, expr) for name, expr in profile_aggregates() if name.startswith("_l_")]
+    parts = segmented.withColumn("_slot", per_item).groupBy("user", "segment", "_slot").agg(
+        F.min(F.struct(k.alias("k"), F.col("session").alias("v"))).alias("_session"),
+        F.min("ts").alias("_start"),
+        F.max(F.when(kind != "close", F.col("ts"))).alias("_end"),
+        F.max(F.when(F.col("kid_signal").isNotNull(),
+                     F.struct(k.alias("k"), F.col("kid_signal").alias("v")))).alias("_kid"),
+        F.max_by(F.struct(F.col("value").alias("rating"), "length"), k).alias("_last"),
+        *[expr.alias(name) for name, expr in lists])
+
+    def last(name: str, value: Column) -> Column:
+        return F.collect_list(F.when(F.col("_slot.kind") == name, F.struct(
+            F.col("_slot.item").alias("item"), value.alias("v")))).alias(f"_m_{name}")
+
+    return finish_profile(parts.groupBy("user", "segment").agg(
+        F.min("_session")["v"].alias("session"),
+        F.min("_start").alias("start"),
+        F.coalesce(F.max("_end"), F.min("_start")).alias("end"),
+        F.max("_kid")["v"].alias("kid"),
+        *[F.flatten(F.collect_list(F.when(F.size(name) > 0, F.col(name)))).alias(name)
+          for name, _ in lists],
+        last("played", F.col("_last.rating")),
+        last("rated", F.col("_last.rating")),
+        last("reviewed", F.col("_last"))))
 
 
 def build_session_profiles(activity: DataFrame,

@@ -16,8 +16,9 @@ from kestrel.session import materialize, table
 from kestrel.sources import click_log as clicks
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clicks.parse_click_events(table(spark, data_dir, "click_log"))
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct typed events; with ``columns``, only those and the line's position."""
+    return clicks.parse_click_events(table(spark, data_dir, "click_log"), list(columns) or None)
 
 
 def parse_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,10 @@ def parsed_click_lines(spark: SparkSession, data_dir: str, persist: bool = True)
     the quarantine both read the parsed rows instead of parsing JSON again.
     """
     parsed = clicks.parse_lines(table(spark, data_dir, "click_log"))
-    return materialize(parsed) if persist else parsed
+    if not persist:
+        return parsed
+    # Only rejected lines are needed again as text.
+    return materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
 def segmented_activity(spark: SparkSession, data_dir: str,
@@ -118,7 +122,8 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playback_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback events with a position, six playback types merged."""
-    return routing.playback_events(_events(spark, data_dir))
+    return routing.playback_events(_events(
+        spark, data_dir, "user", "session", "ts", "type", "item", "marker", "payload_empty"))
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +139,8 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _playback_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, "received_at", "user", "session", "ts", "type", "item",
+                     "marker", "payload_empty")
     return events.filter(F.col("type").isin(*routing.PLAYBACK_TYPES) & ~F.col("payload_empty"))
 
 
@@ -212,7 +218,7 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events per type text, with distinct users and whether routed."""
-    return (_events(spark, data_dir).groupBy("type")
+    return (_events(spark, data_dir, "type", "user").groupBy("type")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("user").alias("users"))
             .withColumn("routed", F.col("type").isin(*routing.ROUTED_TYPES)))
@@ -289,7 +295,7 @@ def click_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_click_report(spark: SparkSession, data_dir: str, threshold: int = 3600) -> DataFrame:
     """Per creation day: events, late arrivals, largest lateness, early arrivals."""
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, "received_at", "ts")
     lateness = F.unix_seconds("received_at") - F.col("ts")
     return (events.select(_utc_date(F.col("ts")).alias("day"), lateness.alias("_late"))
             .groupBy("day").agg(
@@ -301,7 +307,7 @@ def late_click_report(spark: SparkSession, data_dir: str, threshold: int = 3600)
 
 def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: exact playback events and an approximate distinct viewer count."""
-    plays = routing.playback_events(_events(spark, data_dir))
+    plays = playback_events(spark, data_dir)
     return plays.groupBy(_utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("user", rsd=0.01).cast("double").alias("viewers_estimate"))
@@ -314,7 +320,7 @@ def approx_top_searched_items(spark: SparkSession, data_dir: str,
     Counts are exact (a partial-aggregated count per item), which meets any
     error bound; the total is a one-row aggregate of those counts.
     """
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, "type", "results")
     occurrences = (events.filter(F.col("type") == "Search")
                    .select(F.explode("results").alias("item")))
     counts = occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("occurrences_estimate"))

@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,6 +44,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def text_lines(spark: SparkSession, path: str, file: str = "log_file",
+               line: str = "line") -> DataFrame:
+    """Plain text files as rows of file name, ``line_no`` (from 1) and line.
+
+    Files are read in blocks by many tasks. A line's number is its place in its
+    block plus the lines of the file's earlier blocks, so no file is read by one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias(file),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias(line))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("_path", "_block")
+              .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines.join(blocks, ["_path", "_block"]).select(file, number.alias("line_no"), line)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -71,7 +92,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back.
 
     Used where one expensive result (parsed JSON, fitted features) feeds several
-    passes: the work runs once and lost executors recompute nothing upstream.
+    passes: the work runs once, later passes read only the columns they need, and
+    lost executors recompute nothing upstream.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "result")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.text import is_one_json_value, numbers_as_written
 from kestrel.functions.timeparse import iso_epoch_seconds
 
 # Top-level fields are all read as raw text, so no value can fail the record
@@ -45,39 +46,37 @@ REASON_BAD_TIME = "bad_time"
 
 
 def _object(text: Column) -> Column:
-    return F.from_json(text, TOP_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(numbers_as_written(text), TOP_SCHEMA, _JSON_OPTIONS)
 
 
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+def _is_object(parsed: Column, text: Column) -> Column:
+    return parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_json_value(text)
 
 
 def with_json_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_obj``: the line parsed as a JSON object as is, else after turning
     every doubled quote into one; null when neither reads as an object."""
     # Generators keep Spark from copying the parse into every column and filter.
-    as_is = lines.withColumn("_obj1", F.explode(F.array(_object(F.col(line_col)))))
-    repaired_text = F.replace(F.col(line_col), F.lit('""'), F.lit('"'))
-    repaired = _object(repaired_text)
-    return as_is.withColumn(
-        "_obj",
-        F.explode(F.array(F.when(_is_object(F.col("_obj1")), F.col("_obj1"))
-                          .otherwise(F.when(_is_object(repaired), repaired)))),
-    ).drop("_obj1")
+    line = F.col(line_col)
+    as_is = lines.withColumn("_obj1", F.explode(F.array(_object(line))))
+    as_is = as_is.withColumn("_obj1", F.explode(F.array(
+        F.when(_is_object(F.col("_obj1"), line), F.col("_obj1")))))
+    # Lines that read as they are skip the second parse.
+    repaired_text = F.when(F.col("_obj1").isNull(), F.replace(line, F.lit('""'), F.lit('"')))
+    repaired = as_is.withColumn("_text2", repaired_text).withColumn(
+        "_obj2", F.explode(F.array(_object(F.col("_text2")))))
+    return repaired.withColumn("_obj", F.explode(F.array(F.coalesce(
+        F.col("_obj1"), F.when(_is_object(F.col("_obj2"), F.col("_text2")), F.col("_obj2")))))
+    ).drop("_obj1", "_obj2", "_text2")
 
 
 def json_text(line_col: str = "line") -> Column:
     """The text that ``with_json_object`` read: the line, or its quote repair."""
     line = F.col(line_col)
-    return F.when(_is_object(_object(line)), line).otherwise(
+    return F.when(_is_object(_object(line), line), line).otherwise(
         F.replace(line, F.lit('""'), F.lit('"')))
 
 
-def distinct_lines(click_log: DataFrame) -> DataFrame:
-    """One row per (log_file, line_no); rows repeated in every column count once."""
-    return click_log.dropDuplicates(["log_file", "line_no"])
-
-
 def parse_lines(click_log: DataFrame) -> DataFrame:
     """Every input row with its typed event columns and a ``reason``.
 
@@ -87,7 +86,8 @@ def parse_lines(click_log: DataFrame) -> DataFrame:
     obj = with_json_object(click_log.select("log_file", "line_no", "received_at", "line"))
     o = F.col("_obj")
     payload_text = o["payload"]
-    obj = obj.withColumn("_payload", F.explode(F.array(F.from_json(payload_text, PAYLOAD_SCHEMA))))
+    obj = obj.withColumn("_payload", F.explode(F.array(
+        F.from_json(numbers_as_written(payload_text), PAYLOAD_SCHEMA))))
     payload = F.col("_payload")
     time_text = F.coalesce(o["createdAt"], o["craetedAt"], o["created_at"])
     typed = obj.select(
@@ -128,14 +128,22 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def parse_click_events(click_log: DataFrame) -> DataFrame:
-    """Typed click events, one per distinct (log_file, line_no) that reads."""
-    return accepted(parse_lines(distinct_lines(click_log)))
+def parse_click_events(click_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed click events, rows repeated in every column once.
+
+    ``columns`` names what the caller reads. Repeats are removed after the parse,
+    so only the line's position and these columns are shuffled.
+    """
+    events = accepted(parse_lines(click_log))
+    if columns is not None:
+        events = events.select("log_file", "line_no", *[
+            c for c in columns if c not in ("log_file", "line_no")])
+    return events.distinct()
 
 
 def click_rejects(click_log: DataFrame) -> DataFrame:
-    """Rejected lines, one per distinct (log_file, line_no), with their reason."""
-    return rejected(parse_lines(distinct_lines(click_log)))
+    """Rejected lines with their reason, rows repeated in every column once."""
+    return rejected(parse_lines(click_log)).distinct()
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.text import is_one_json_value, numbers_as_written
 from kestrel.operators.sessions import LIST_KINDS
 
 REVIEW_TYPE = T.StructType([T.StructField("rating", T.StringType()),
@@ -25,6 +26,7 @@ DOC_SCHEMA = T.StructType(
        T.StructField("reviewed", T.MapType(T.StringType(), REVIEW_TYPE)),
        T.StructField("_corrupt", T.StringType())]
 )
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 SESSION_DOC_COLUMNS = [
     "doc_file", "line_no", "user", "session", "start", "end", "kid", *_LISTS,
@@ -44,11 +46,14 @@ def parse_lines(session_docs: DataFrame) -> DataFrame:
     """Every line with its typed columns and a ``reason`` (null when accepted)."""
     parsed = session_docs.select(
         "doc_file", "line_no", "line",
-        F.explode(F.array(F.from_json(F.col("line"), DOC_SCHEMA, {
-            "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}))).alias("_doc"))
+        F.explode(F.array(F.from_json(numbers_as_written(F.col("line")), DOC_SCHEMA,
+                                      _JSON_OPTIONS))).alias("_doc"))
     d = F.col("_doc")
+    as_text = F.from_json(F.col("line"), "user string, _corrupt string", _JSON_OPTIONS)
     is_object = d.isNotNull() & (d["_corrupt"].isNull()
-                                 | F.json_object_keys(F.col("line")).isNotNull())
+                                 | (as_text["_corrupt"].isNull()
+                                    & F.json_object_keys(F.col("line")).isNotNull()))
+    is_object = is_object & is_one_json_value(F.col("line"))
     empty_list = F.array().cast("array<string>")
     out = parsed.select(
         "doc_file", "line_no", "line",

@@ -12,6 +12,7 @@ aggregates, so each line is stored once whatever the window width.
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def stamp(feed: DataFrame) -> DataFrame:
                        F.col("line").alias("text"))
 
 
+def _hour(created_at: Column) -> Column:
+    """Whole hours since 1970, by which the message table is partitioned."""
+    return F.floor(created_at / 3600).cast("bigint")
+
+
 def start_live_log(spark: SparkSession, source: str, state_dir: str,
                    trigger: dict | None = None):
     """Start stamping the feed into ``<state_dir>/messages``.
@@ -44,8 +50,9 @@ def start_live_log(spark: SparkSession, source: str, state_dir: str,
     ``trigger`` defaults to ``{"processingTime": "1 second"}``, the feed's
     one-second micro-batches; tests and backfills pass ``{"availableNow": True}``.
     """
-    stream = stamp(read_stream(spark, source, FEED_SCHEMA))
-    return (stream.writeStream.format("parquet")
+    stream = stamp(read_stream(spark, source, FEED_SCHEMA)).withColumn(
+        "hour", _hour(F.col("createdAt")))
+    return (stream.writeStream.format("parquet").partitionBy("hour")
             .option("path", os.path.join(state_dir, "messages"))
             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
             .trigger(**(trigger or {"processingTime": "1 second"}))
@@ -57,15 +64,19 @@ def window_view(messages: DataFrame, width: int = 10, as_of: int | None = None,
     """Rows with ``as_of − width < createdAt ≤ as_of``, published as a SQL view.
 
     ``as_of`` defaults to the newest stamp in the table. Register the view
-    again before each query: a file-backed view keeps its file listing.
+    again before each query: a file-backed view keeps its file listing. Only the
+    hours that the window touches are read.
     """
     if as_of is None:
-        as_of = messages.agg(F.max("createdAt")).first()[0]
+        newest = messages.agg(F.max("hour")).first()[0]
+        as_of = messages.filter(F.col("hour") == newest).agg(F.max("createdAt")).first()[0]
     if as_of is None:
         live = messages.limit(0)
     else:
-        live = messages.filter((F.col("createdAt") > F.lit(as_of - width))
+        hours = F.col("hour").between((as_of - width) // 3600, as_of // 3600)
+        live = messages.filter(hours & (F.col("createdAt") > F.lit(as_of - width))
                                & (F.col("createdAt") <= F.lit(as_of)))
+    live = live.select("msg_id", "createdAt", "text")
     if view_name:
         live.createOrReplaceTempView(view_name)
     return live
@@ -76,7 +87,8 @@ def _run_live_log(spark: SparkSession, data_dir: str, state_dir: str | None) ->
     query = start_live_log(spark, os.path.join(data_dir, "message_feed.parquet"), state_dir,
                            trigger={"availableNow": True})
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(state_dir, "messages"))
+    return spark.read.schema("msg_id bigint, createdAt bigint, text string, hour bigint").parquet(
+        os.path.join(state_dir, "messages"))
 
 
 def live_log_window(spark: SparkSession, data_dir: str, width: int = 10,
@@ -104,35 +116,68 @@ def sliding_windows(createdAt: Column, width: int = 10, slide: int = 1) -> Colum
     return F.sequence(first, createdAt - F.pmod(createdAt, F.lit(slide)), F.lit(slide))
 
 
-def live_log_console(spark: SparkSession, data_dir: str, width: int = 10,
-                     rows: int = 10) -> DataFrame:
-    """The first ``rows`` lines (by msg_id) of every sliding window, as the
-    console sink prints them.
+FIRST_LINES_SCHEMA = "_s bigint, msg_id bigint, createdAt bigint, text string"
+
+
+def _first_lines(windowed: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` lowest ``msg_id`` of each window.
 
     ``row_number() <= rows`` per window lets Spark keep a partial top-n per
     task before the shuffle, so a busy window never travels whole.
     """
-    stamped = stamp(spark.read.parquet(os.path.join(data_dir, "message_feed.parquet")))
-    per_window = stamped.select(F.explode(sliding_windows(F.col("createdAt"), width))
-                                .alias("_s"), "msg_id", "createdAt", "text")
-    rank = F.row_number().over(Window.partitionBy("_s").orderBy("msg_id"))
-    return (per_window.withColumn("_rank", rank).filter(F.col("_rank") <= rows)
-            .select(F.timestamp_seconds("_s").alias("window_start"),
-                    F.timestamp_seconds(F.col("_s") + width).alias("window_end"),
-                    "msg_id", "createdAt", "text"))
-
-
-def start_live_console(spark: SparkSession, source: str, width: int = 10, rows: int = 10,
-                       trigger: dict | None = None):
-    """Print the first ``rows`` lines of each sliding window to the console."""
-    stream = stamp(read_stream(spark, source, FEED_SCHEMA))
-    windowed = stream.select(F.window(F.timestamp_seconds("createdAt"), f"{width} seconds",
-                                      "1 second").alias("window"), "msg_id", "text")
-    return (windowed.writeStream.format("console").option("numRows", rows)
-            .option("truncate", "false")
+    rank = F.row_number().over(Window.partitionBy("_s").orderBy("msg_id", "createdAt", "text"))
+    return windowed.withColumn("_rank", rank).filter(F.col("_rank") <= rows).drop("_rank")
+
+
+def _console_rows(first: DataFrame, width: int) -> DataFrame:
+    return first.select(F.timestamp_seconds("_s").alias("window_start"),
+                        F.timestamp_seconds(F.col("_s") + width).alias("window_end"),
+                        "msg_id", "createdAt", "text")
+
+
+def print_batch(batch: DataFrame, batch_id: int, firsts: str, width: int, rows: int) -> None:
+    """Print the first ``rows`` lines of every window that a micro-batch adds to.
+
+    Each batch stores its own first lines per window under its id, so a window
+    that spans batches prints whole, and a repeated batch replaces its own part.
+    """
+    spark = batch.sparkSession
+    windowed = stamp(batch).select(
+        F.explode(sliding_windows(F.col("createdAt"), width)).alias("_s"),
+        "msg_id", "createdAt", "text")
+    own = os.path.join(firsts, f"batch={batch_id:012d}")
+    _first_lines(windowed, rows).write.mode("overwrite").parquet(own)
+    touched = spark.read.schema(FIRST_LINES_SCHEMA).parquet(own).select("_s").distinct()
+    stored = spark.read.schema(FIRST_LINES_SCHEMA).parquet(firsts)
+    shown = _first_lines(stored.join(touched, "_s", "left_semi"), rows).orderBy("_s", "msg_id")
+    current = None
+    for row in shown.toLocalIterator():
+        if row["_s"] != current:
+            current = row["_s"]
+            print(f"--- {datetime.fromtimestamp(current, UTC):%Y-%m-%d %H:%M:%S} + {width} s ---")
+        print(row["text"])
+
+
+def start_live_console(spark: SparkSession, source: str, state_dir: str, width: int = 10,
+                       rows: int = 10, trigger: dict | None = None):
+    """Print the first ``rows`` lines of each sliding window as the feed arrives."""
+    firsts = os.path.join(state_dir, "first-lines")
+    return (read_stream(spark, source, FEED_SCHEMA).writeStream
+            .foreachBatch(lambda df, batch_id: print_batch(df, batch_id, firsts, width, rows))
+            .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
+def live_log_console(spark: SparkSession, data_dir: str, width: int = 10, rows: int = 10,
+                     state_dir: str | None = None) -> DataFrame:
+    """Run the console stream over the feed and return the lines it shows per window."""
+    state_dir = state_dir or scratch_path(spark, "console")
+    start_live_console(spark, os.path.join(data_dir, "message_feed.parquet"), state_dir, width,
+                       rows, trigger={"availableNow": True}).awaitTermination()
+    stored = spark.read.schema(FIRST_LINES_SCHEMA).parquet(os.path.join(state_dir, "first-lines"))
+    return _console_rows(_first_lines(stored, rows), width)
+
+
 # --- sliding-window counts --------------------------------------------------
 
 
