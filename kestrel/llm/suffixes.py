@@ -282,7 +282,8 @@ def repeated_spans(docs: DataFrame, most: int = MOST) -> DataFrame:
     ``docs`` has doc (long), text_key (long) and raw (binary).
     """
     all_ = saved(_anchor_rows(docs), "anchors")
-    cores = all_.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Written first, so that the join deals its rows itself and can split a core that very many rows have.
+    cores = saved(all_.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
     met = saved(all_.join(cores, "core"), "repeated-anchors")
     kinds = met.groupBy("around").agg(F.count("*").alias("copies"), F.first("core").alias("core"),
                                       F.min(F.struct("doc", "text_key", "place")).alias("one"))
@@ -293,7 +294,8 @@ def repeated_spans(docs: DataFrame, most: int = MOST) -> DataFrame:
     partly = _reach(found, most)
     whole = kinds.where("copies > 1").select("around", F.lit(ROOM).cast("long").alias("before"), F.lit(
         LENGTH).cast("long").alias("after"))
-    reach = partly.union(whole).groupBy("around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    reach = saved(partly.union(whole).groupBy("around").agg(
+        F.max("before").alias("before"), F.max("after").alias("after")), "reaches")
     span = F.struct(F.greatest(F.col("place") - F.col("before"), F.lit(0)).alias("start"),
                     (F.col("place") + F.col("after")).alias("end"))
     return met.join(reach, "around").groupBy("doc", "text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
