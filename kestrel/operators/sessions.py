@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.ranges import bounds_up_to
 from kestrel.operators.routing import ORDER_COLUMNS
 
 LIST_KINDS = ["popular", "recommended", "recent", "recommendations", "searched",
@@ -48,37 +49,44 @@ def order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
-def _hot_users(activity: DataFrame, rows_per_bucket: int) -> list:
-    """Users with more than ``rows_per_bucket`` rows, with their time span.
+def _hot_users(activity: DataFrame, rows_per_bucket: int) -> list[tuple[str, list[int]]]:
+    """Users with more than ``rows_per_bucket`` rows, and the times that cut each
+    one's rows into slices of about that many.
 
-    At most total_rows / rows_per_bucket users qualify, so the list is small
-    by construction.
+    There are at most total_rows / rows_per_bucket such users, and about twice as
+    many slices. They come from quantiles, so a burst is cut as finely as it needs.
     """
-    stats = (activity.groupBy("user")
-             .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("min_ts"),
-                  F.max("ts").alias("max_ts"))
-             .filter(F.col("rows") > rows_per_bucket))
-    return stats.collect()
-
-
-def _bucketed(activity: DataFrame, rows_per_bucket: int):
-    spark = activity.sparkSession
+    slices = F.ceil(F.count(F.lit(1)) / rows_per_bucket).alias("_slices")
+    hot = activity.groupBy("user").agg(slices).filter(F.col("_slices") > 1).collect()
+    if not hot:
+        return []
+    most = max(r["_slices"] for r in hot)
+    shares = F.lit([i / most for i in range(1, most)])
+    hot_df = activity.sparkSession.createDataFrame(hot, "user string, _slices bigint")
+    cuts = (activity.select("user", "ts").join(_small(hot_df, len(hot)), "user").groupBy("user", "_slices")
+            .agg(F.percentile_approx("ts", shares, max(10_000, 4 * most)).alias("_cuts")))
+    # Users with fewer slices than the hottest one take an even choice of its cuts.
+    place = lambda i: F.floor(i * F.col("_slices") / most)
+    chosen = F.filter("_cuts", lambda _, i: place(i + 1) > place(i))
+    return [(r["user"], r["_cuts"]) for r in
+            cuts.select("user", F.array_distinct(chosen).alias("_cuts")).collect()]
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with a broadcast hint if ``rows``, its known size, allows it."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
+def _bucketed(activity: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Rows with their ``_bucket``, 0 for users that aren't hot, and the number of others."""
     hot = _hot_users(activity, rows_per_bucket)
     if not hot:
-        return activity.withColumn("_bucket", F.lit(0).cast("bigint")), False
-    widths = [
-        (r["user"], r["min_ts"],
-         max(1, -(-(r["max_ts"] - r["min_ts"] + 1) * rows_per_bucket // r["rows"])))
-        for r in hot
-    ]
-    hot_df = spark.createDataFrame(widths, "user string, _min_ts bigint, _width bigint")
-    if len(widths) <= MAX_BROADCAST_ROWS:
-        hot_df = F.broadcast(hot_df)
-    joined = activity.join(hot_df, "user", "left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col("ts") - F.col("_min_ts")) / F.col("_width")).cast("bigint") + 1)
-    n_buckets = sum(r["rows"] // rows_per_bucket + 2 for r in hot)
-    return joined.withColumn("_bucket", bucket).drop("_min_ts", "_width"), n_buckets
+        return activity.withColumn("_bucket", F.lit(0).cast("bigint")), 0
+    n_buckets = sum(len(cuts) + 1 for _, cuts in hot)
+    hot_df = activity.sparkSession.createDataFrame(hot, "user string, _cuts array<bigint>")
+    joined = activity.join(_small(hot_df, n_buckets), "user", "left")
+    bucket = F.when(F.col("_cuts").isNull(), 0).otherwise(bounds_up_to(F.col("ts"), F.col("_cuts")) + 1)
+    return joined.withColumn("_bucket", bucket.cast("bigint")).drop("_cuts"), n_buckets
 
 
 def assign_segments(activity: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -135,9 +143,7 @@ def assign_segments(activity: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
                                                  F.lit(0)))
                .select("user", "_bucket", "_first_id_start", "_first_start",
                        (F.col("_before") + F.col("_first_start")).alias("_base")))
-    if hot_buckets <= MAX_BROADCAST_ROWS:
-        summary = F.broadcast(summary)
-    rows = rows.join(summary, ["user", "_bucket"], "left")
+    rows = rows.join(_small(summary, hot_buckets), ["user", "_bucket"], "left")
     return (rows
             .withColumn("segment",
                         (F.coalesce(F.col("_base"), F.lit(1)) + F.col("_local_run")).cast("bigint"))

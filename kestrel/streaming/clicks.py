@@ -8,15 +8,15 @@ Exactly-once results on plain Parquet, without a table format:
   restart adds nothing and a file that lands twice is stored once.
 - Session state lives in an event store bucketed by a hash of the user. A
   batch re-sessionizes only the users it touched (a late line can split,
-  join or renumber that user's segments) and writes a new profile snapshot:
-  untouched users' rows are carried over unchanged, touched users' rows are
-  replaced whole. A batch's snapshot is named by its batch id, so re-running
-  it overwrites the same snapshot.
+  join or renumber that user's segments) and writes those users' profiles
+  whole, as a part named by the batch. Readers take each user's newest
+  version; parts are merged from time to time.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from kestrel.operators import routing, sessions
 from kestrel.plans.clickstream import summary_lines
 from kestrel.session import scratch_path
 from kestrel.sources import click_log as clicks
+from kestrel.streaming.parts import read_parts, write_part
 
 CLICK_LOG_SCHEMA = T.StructType([
     T.StructField("log_file", T.StringType()),
@@ -71,15 +72,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
 def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: str,
               keys: list[str] = KEYS, touched: list | None = None) -> DataFrame:
     """Rows whose key is not yet in ``store``, reading only touched partitions."""
@@ -145,38 +137,26 @@ def stream_click_ingest(spark: SparkSession, data_dir: str, state_dir: str | Non
 
 
 class SessionStore:
-    """Event store bucketed by user plus versioned profile snapshots.
+    """Event store bucketed by user plus the profiles that each batch changed.
 
-    ``apply(lines, label)`` adds the new lines of one batch and writes the
-    snapshot ``label``; ``profiles()`` reads the latest snapshot.
+    ``apply(lines, label)`` adds the new lines of one batch and writes the profiles
+    of its users under ``label``; ``profiles()`` reads the current ones of all users.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS,
                  rows_per_bucket: int = sessions.DEFAULT_ROWS_PER_BUCKET):
         self.spark = spark
         self.events = os.path.join(root, "events")
-        self.snapshots = os.path.join(root, "profiles")
+        self.versions = os.path.join(root, "profiles")
         self.buckets = buckets
         self.rows_per_bucket = rows_per_bucket
 
-    def _snapshot_names(self) -> list[str]:
-        """Snapshots that were written to the end."""
-        return [d for d in _list_dirs(self.spark, self.snapshots) if d.startswith("snap=")
-                and _exists(self.spark, os.path.join(self.snapshots, d, "_SUCCESS"))]
-
-    def latest(self, before: str | None = None) -> str | None:
-        names = [n for n in self._snapshot_names() if before is None or n < f"snap={before}"]
-        return os.path.join(self.snapshots, names[-1]) if names else None
-
     def profiles(self) -> DataFrame:
-        path = self.latest()
-        if path is None:
-            return self.spark.createDataFrame([], _profile_ddl())
-        return (self.spark.read.schema(_profile_ddl(with_bucket=True)).parquet(path)
-                .select(*sessions.PROFILE_COLUMNS))
+        return _newest_versions(read_parts(self.spark, self.versions, _profile_ddl())).select(
+            *sessions.PROFILE_COLUMNS)
 
     def apply(self, lines: DataFrame, label: str) -> None:
-        """Add one batch of raw click lines and write snapshot ``label``.
+        """Add one batch of raw click lines and write its users' profiles.
 
         The store keeps routed activity rows, so a batch parses only its own
         lines; re-sessionizing reads stored activity of the touched users.
@@ -201,34 +181,26 @@ class SessionStore:
                         touched=buckets)
         (new.hint("rebalance", "user_bucket").write.mode("append")
          .partitionBy("user_bucket").parquet(self.events))
-        base = self.latest(before=label)
-        target = os.path.join(self.snapshots, f"snap={label}")
-        fresh = None
-        if buckets:
-            stored = (spark.read.schema(activity.schema).parquet(self.events)
-                      .filter(F.col("user_bucket").isin(buckets))
-                      .join(touched, ["user", "user_bucket"], "left_semi")
-                      .select(*routing.ACTIVITY_COLUMNS))
-            fresh = (sessions.build_session_profiles(stored, self.rows_per_bucket)
-                     .withColumn("user_bucket", user_bucket(F.col("user"), self.buckets)))
-        if base is not None:
-            kept = spark.read.schema(_profile_ddl(with_bucket=True)).parquet(base)
-            if buckets:
-                kept = kept.join(touched, ["user", "user_bucket"], "left_anti")
-            out = kept if fresh is None else kept.unionByName(fresh)
-        else:
-            out = fresh if fresh is not None else spark.createDataFrame(
-                [], _profile_ddl(with_bucket=True))
-        (out.hint("rebalance", "user_bucket").write.mode("overwrite")
-         .partitionBy("user_bucket").parquet(target))
-
-
-def _profile_ddl(with_bucket: bool = False) -> str:
+        stored = (spark.read.schema(activity.schema).parquet(self.events)
+                  .filter(F.col("user_bucket").isin(buckets))
+                  .join(touched, ["user", "user_bucket"], "left_semi")
+                  .select(*routing.ACTIVITY_COLUMNS))
+        fresh = sessions.build_session_profiles(stored, self.rows_per_bucket)
+        write_part(fresh.withColumn("version", F.lit(label)), self.versions, _profile_ddl(), label,
+                   _newest_versions)
+
+
+def _newest_versions(profiles: DataFrame) -> DataFrame:
+    """Each user's profiles as the last batch with that user wrote them."""
+    newest = profiles.groupBy("user").agg(F.max("version").alias("version"))
+    return profiles.join(newest, ["user", "version"], "left_semi")
+
+
+def _profile_ddl() -> str:
     review = "map<string,struct<rating:string,length:string>>"
     lists = ", ".join(f"{k} array<string>" for k in [*sessions.LIST_KINDS, "actions"])
-    ddl = (f"user string, segment bigint, session string, start bigint, end bigint, kid boolean, "
-           f"{lists}, played map<string,string>, rated map<string,string>, reviewed {review}")
-    return ddl + (", user_bucket int" if with_bucket else "")
+    return (f"user string, segment bigint, session string, start bigint, end bigint, kid boolean, "
+           f"{lists}, played map<string,string>, rated map<string,string>, reviewed {review}, version string")
 
 
 def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -241,13 +213,16 @@ def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str |
     arrival_day = F.to_date(F.col("received_at"))
     days = [r[0] for r in log.select(arrival_day.alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        store.apply(log.filter(arrival_day == F.lit(day)), label=day.isoformat())
+        # A range of the column itself, which skips files and row groups of other days.
+        start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
+        received = F.col("received_at")
+        store.apply(log.filter((received >= start) & (received < end)), label=day.isoformat())
     return store.profiles()
 
 
 def start_session_summary(spark: SparkSession, source: str, state_dir: str,
                           trigger: dict | None = None):
-    """Start a stream that keeps the session summary snapshot current."""
+    """Start a stream that keeps the session summary current."""
     store = SessionStore(spark, os.path.join(state_dir, "store"))
     stream = read_stream(spark, source, CLICK_LOG_SCHEMA)
     writer = (stream.writeStream

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from kestrel.session import scratch_path
 from kestrel.streaming.clicks import read_stream
+from kestrel.streaming.parts import read_parts, write_part
 
 FEED_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -138,17 +139,16 @@ def _console_rows(first: DataFrame, width: int) -> DataFrame:
 def print_batch(batch: DataFrame, batch_id: int, firsts: str, width: int, rows: int) -> None:
     """Print the first ``rows`` lines of every window that a micro-batch adds to.
 
-    Each batch stores its own first lines per window under its id, so a window
-    that spans batches prints whole, and a repeated batch replaces its own part.
+    Each batch stores its own first lines per window, so a window that spans
+    batches prints whole.
     """
-    spark = batch.sparkSession
     windowed = stamp(batch).select(
         F.explode(sliding_windows(F.col("createdAt"), width)).alias("_s"),
         "msg_id", "createdAt", "text")
-    own = os.path.join(firsts, f"batch={batch_id:012d}")
-    _first_lines(windowed, rows).write.mode("overwrite").parquet(own)
-    touched = spark.read.schema(FIRST_LINES_SCHEMA).parquet(own).select("_s").distinct()
-    stored = spark.read.schema(FIRST_LINES_SCHEMA).parquet(firsts)
+    write_part(_first_lines(windowed, rows), firsts, FIRST_LINES_SCHEMA, f"{batch_id:012d}",
+               lambda lines: _first_lines(lines, rows))
+    stored = read_parts(batch.sparkSession, firsts, FIRST_LINES_SCHEMA)
+    touched = windowed.select("_s").distinct()
     shown = _first_lines(stored.join(touched, "_s", "left_semi"), rows).orderBy("_s", "msg_id")
     current = None
     for row in shown.toLocalIterator():
@@ -174,13 +174,21 @@ def live_log_console(spark: SparkSession, data_dir: str, width: int = 10, rows:
     state_dir = state_dir or scratch_path(spark, "console")
     start_live_console(spark, os.path.join(data_dir, "message_feed.parquet"), state_dir, width,
                        rows, trigger={"availableNow": True}).awaitTermination()
-    stored = spark.read.schema(FIRST_LINES_SCHEMA).parquet(os.path.join(state_dir, "first-lines"))
+    stored = read_parts(spark, os.path.join(state_dir, "first-lines"), FIRST_LINES_SCHEMA)
     return _console_rows(_first_lines(stored, rows), width)
 
 
 # --- sliding-window counts --------------------------------------------------
 
 
+COUNTS_SCHEMA = "_s bigint, lines bigint, nonempty_lines bigint, error_lines bigint"
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("_s").agg(*[
+        F.sum(c).alias(c) for c in ["lines", "nonempty_lines", "error_lines"]])
+
+
 def _window_counts(stamped: DataFrame, width: int) -> DataFrame:
     rows = stamped.select(F.explode(sliding_windows(F.col("createdAt"), width)).alias("_s"),
                           "text")
@@ -191,9 +199,8 @@ def _window_counts(stamped: DataFrame, width: int) -> DataFrame:
 
 
 def count_batch(batch: DataFrame, batch_id: int, partials: str, width: int) -> None:
-    """Write one micro-batch's window counts under its batch id (idempotent)."""
-    counts = _window_counts(stamp(batch), width)
-    counts.write.mode("overwrite").parquet(os.path.join(partials, f"batch={batch_id:012d}"))
+    """Store one micro-batch's window counts; a repeated batch replaces its own."""
+    write_part(_window_counts(stamp(batch), width), partials, COUNTS_SCHEMA, f"{batch_id:012d}", _summed)
 
 
 def start_window_counts(spark: SparkSession, source: str, state_dir: str, width: int = 10,
@@ -213,9 +220,7 @@ def start_window_counts(spark: SparkSession, source: str, state_dir: str, width:
 
 
 def read_window_counts(spark: SparkSession, state_dir: str, width: int = 10) -> DataFrame:
-    partials = spark.read.parquet(os.path.join(state_dir, "partials"))
-    out = partials.groupBy("_s").agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                       ["lines", "nonempty_lines", "error_lines"]])
+    out = _summed(read_parts(spark, os.path.join(state_dir, "partials"), COUNTS_SCHEMA))
     return out.select(F.timestamp_seconds("_s").alias("window_start"),
                       F.timestamp_seconds(F.col("_s") + width).alias("window_end"),
                       "lines", "nonempty_lines", "error_lines")

@@ -11,7 +11,7 @@ from kestrel.operators import routing, sessions
 from kestrel.plans import clickstream
 from kestrel.sources import click_log as clicks
 from kestrel.streaming import clicks as streams
-from kestrel.streaming import live_log
+from kestrel.streaming import live_log, parts
 
 UTC = dt.timezone.utc
 
@@ -105,6 +105,22 @@ def test_daily_upsert_equals_rebuild(spark):
     assert {r["user"]: r for r in store.profiles().collect()}["u2"] == untouched
 
 
+def test_parts_merge_and_repeated_batches_replace_their_own(spark, tmp_out):
+    def total(counts):
+        return counts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for label in ["0", "1", "2", "3", "3", "4"]:
+        rows = spark.createDataFrame([("all", 1), (label, 1)], "k string, n bigint")
+        parts.write_part(rows, tmp_out, "k string, n bigint", label, total, merge_every=2)
+    names = [os.path.basename(p) for p in parts.current_parts(spark, tmp_out)]
+    assert names == ["merged=4"]
+    found = {r["k"]: r["n"] for r in total(parts.read_parts(spark, tmp_out, "k string, n bigint")).collect()}
+    assert found == {"all": 5, "0": 1, "1": 1, "2": 1, "3": 1, "4": 1}
+    # A part that was not written to the end doesn't count.
+    os.makedirs(os.path.join(tmp_out, "merged=5"))
+    assert [os.path.basename(p) for p in parts.current_parts(spark, tmp_out)] == names
+
+
 def test_live_view_bounds_and_error_search(spark):
     feed_dir = tempfile.mkdtemp(prefix="feed-")
     base = dt.datetime(2013, 5, 8, 8, 0, 0, tzinfo=UTC)

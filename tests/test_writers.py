@@ -68,6 +68,20 @@ def test_positions_reduce_to_the_last_per_item(spark):
         assert [(p["segment"], p["played"]) for p in profile] == [(1, {"m": "2999"})]
 
 
+def test_a_burst_of_a_hot_user_is_cut_by_rows(spark):
+    # Made-up activity: 2,000 plays within two minutes, and one a day before and after.
+    times = [0, *[86_400 + i // 17 for i in range(2000)], 200_000]
+    rows = [("u", f"s{i // 500}", 1_368_000_000 + t, AT, "a.log", i, 0, "played", "m", str(i)) for i, t in enumerate(times)]
+    activity = spark.createDataFrame(rows, "user string, session string, ts bigint, received_at timestamp, "
+                                     "log_file string, line_no bigint, sub int, kind string, item string, value string")
+    activity = activity.selectExpr("*", "cast(null as array<string>) items", "cast(null as boolean) kid_signal",
+                                   "cast(null as string) length")
+    sizes = sessions._bucketed(activity, 100)[0].groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) <= 150
+    cut, whole = (sessions.build_session_profiles(activity, n).orderBy("segment").collect() for n in (100, 10_000))
+    assert cut == whole and len(whole) == 5
+
+
 def test_written_profiles_and_summary(spark, tmp_out):
     _log(spark, [HEAD + ', "payload": {"itemId": "m", "marker": 5}}', "broken"]).write.parquet(
         os.path.join(tmp_out, "click_log.parquet"))
