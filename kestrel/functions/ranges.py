@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bounds_up_to(value: Column, bounds: Column) -> Column:
-    """How many of the sorted array ``bounds`` are not above ``value``, by halving."""
+    """How many of the sorted array ``bounds`` are not above ``value``, by halving; null for null."""
     steps = F.sequence(F.lit(1), F.length(F.bin(F.size(bounds).cast("bigint"))))
 
     def halve(a: Column, _: Column) -> Column:
@@ -17,4 +17,4 @@ def bounds_up_to(value: Column, bounds: Column) -> Column:
                         F.when(done | up, a["high"]).otherwise(middle).alias("high"))
 
     start = F.struct(F.lit(0).alias("low"), F.size(bounds).alias("high"))
-    return F.aggregate(steps, start, halve, lambda a: a["low"])
+    return F.when(value.isNotNull(), F.aggregate(steps, start, halve, lambda a: a["low"]))
