@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.ranges import bounds_up_to
 from kestrel.llm.common import WORD, bind, saved
 from kestrel.session import table
 
@@ -61,23 +62,6 @@ def fingerprint(a: Column) -> Column:
     return F.concat(F.lpad(F.hex(a["whole"]), 16, "0"), F.array_join(F.transform(a["hashes"], F.hex), ""))
 
 
-def _bucket(value: Column, cuts: list[int]) -> Column:
-    """The number of ``cuts``, which are sorted, that are not above ``value``."""
-    if not cuts:
-        return F.lit(0)
-    ends = F.lit(cuts)
-    steps = F.sequence(F.lit(1), F.lit(len(cuts).bit_length()))
-
-    def halve(a: Column, _: Column) -> Column:
-        middle = F.shiftright(a["low"] + a["high"], 1)
-        done, up = a["low"] >= a["high"], F.get(ends, middle) <= value
-        return F.struct(F.when(done | ~up, a["low"]).otherwise(middle + 1).alias("low"),
-                        F.when(done | up, a["high"]).otherwise(middle).alias("high"))
-
-    start = F.struct(F.lit(0).alias("low"), F.lit(len(cuts)).alias("high"))
-    return F.when(value.isNull(), 0).otherwise(F.aggregate(steps, start, halve, lambda a: a["low"]))
-
-
 def with_next(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add next_text and next_sketch of the following row by doc_id; the first follows the last.
 
@@ -90,7 +74,8 @@ def with_next(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     buckets = min(MAX_BUCKETS, -(-ids.count() // bucket_rows))
     shares = [i / buckets for i in range(1, buckets)]
     cuts = ids.approxQuantile("doc_id", shares, 0.2 / buckets) if shares else []
-    bucket = _bucket(F.col("doc_id"), sorted({int(c) for c in cuts}))
+    bounds = F.lit(sorted({int(c) for c in cuts})) if cuts else F.array().cast("array<bigint>")
+    bucket = F.coalesce(bounds_up_to(F.col("doc_id"), bounds), F.lit(0))
     order = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), "tie")
     heads = ids.groupBy(bucket.alias("bucket")).agg(F.min(order).alias("first"))
     around = Window.partitionBy(F.lit(0))
