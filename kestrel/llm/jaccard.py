@@ -111,12 +111,17 @@ def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(read, "set long, shingles binary").dropDuplicates(["set"])
 
 
-def _members(paths: DataFrame) -> DataFrame:
-    """Buckets of two sets or more; of buckets with the same sets, one."""
+def _members(paths: DataFrame, small: int | None = None) -> DataFrame:
+    """Buckets of two sets or more; of buckets with the same sets, one.
+
+    Buckets of more than ``small`` sets all stay: they are split by different shingles,
+    and a pair that parts in one of them can stay together in another.
+    """
     counts = paths.groupBy("path").agg(
         F.count("*").alias("sets"), F.sum(F.col("size").cast("long")).alias("load"),
         F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("who")).where(F.col("sets") > 1)
-    one = counts.groupBy("who", "sets", "load").agg(F.min("path").alias("path"))
+    split = F.lit(None) if small is None else F.when(F.col("sets") > small, F.col("path"))
+    one = counts.groupBy("who", "sets", "load", split.alias("split")).agg(F.min("path").alias("path"))
     return paths.join(one.select("path", "sets", "load"), "path")
 
 
@@ -266,14 +271,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     sets = picked.where("set is not null").groupBy("set").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
         F.first("paths").alias("paths"))
-    members = saved(_members(sets.select("set", "size", "copies", F.explode("paths").alias("path"))), "buckets")
+    members = saved(_members(sets.select("set", "size", "copies", F.explode("paths").alias("path")), small), "buckets")
     owners = sets.join(members.select("set").distinct(), "set", "left_semi")
     contents = saved(_set_contents(docs, owners), "shingles")
-    for _ in range(DEPTH):
+    for depth in range(1, DEPTH + 1):
         large = members.where(F.col("sets") > small)
         if large.isEmpty():
             break
-        deeper = _members(_split(large, contents, similarity).distinct())
+        deeper = _members(_split(large, contents, similarity).distinct(), small if depth < DEPTH else None)
         members = saved(members.where(F.col("sets") <= small).unionByName(deeper), "buckets")
     links = saved(_links(members, contents, similarity), "links")
     labels = components(links.where("set != other").select(F.col("set").alias("a"), F.col("other").alias("b")))

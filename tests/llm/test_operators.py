@@ -59,6 +59,13 @@ def test_near_duplicates(odd, empty):
     assert jaccard.keep_one_of_each(odd).columns == odd.columns
 
 
+def test_near_copies_stay_together_when_buckets_are_split(spark):
+    texts = [" ".join(f"form{g}word{i}" if i != 60 else f"name{c}" for i in range(120)) for g in range(40) for c in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = jaccard.near_duplicates(docs, small=3).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in rows} == {(i, i - i % 6, 5) for i in range(240)}
+
+
 def test_sketches(odd, empty):
     rows = sketch.with_next(odd.selectExpr("doc_id", "coalesce(text, '') text").withColumn(
         "sketch", sketch.sketch(sketch.F.col("text"))), bucket_rows=3)
