@@ -171,11 +171,11 @@ def _possible(bags: list[np.ndarray], similarity: float) -> np.ndarray:
     return live
 
 
-def compare(path: int, half: np.ndarray, bags: list[np.ndarray], paths: list[np.ndarray],
+def compare(path: int, half: np.ndarray | None, bags: list[np.ndarray], paths: list[np.ndarray],
             copies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Linked copies of each set that no earlier bucket counts, and the first set connected with it.
 
-    ``half`` is 0 throughout, or tells two blocks apart, of which only pairs across count.
+    ``half`` tells two blocks apart, of which only pairs across count; without it all pairs count.
     """
     links, first = np.zeros(len(bags), np.int64), np.arange(len(bags))
     live = _possible(bags, similarity)
@@ -183,7 +183,7 @@ def compare(path: int, half: np.ndarray, bags: list[np.ndarray], paths: list[np.
         return links, first
     if len(live) < len(bags):
         few = [[x[i] for i in live] for x in (bags, paths)]
-        found, root = compare(path, half[live], *few, copies[live], similarity)
+        found, root = compare(path, None if half is None else half[live], *few, copies[live], similarity)
         links[live], first[live] = found, live[root]
         return links, first
     sizes = np.array([len(b) for b in bags], np.float32)
@@ -193,7 +193,7 @@ def compare(path: int, half: np.ndarray, bags: list[np.ndarray], paths: list[np.
         both = of[rows] @ of.T
         near = both >= similarity * (sizes[rows, None] + sizes - both) - 1e-3
         near[np.arange(near.shape[0]), np.arange(start, start + near.shape[0])] = False
-        if half.any():
+        if half is not None:
             near &= half[rows, None] != half
         for row in np.flatnonzero(near.any(axis=1)):
             met = np.append(first[near[row]], first[start + row])
@@ -231,9 +231,7 @@ def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFr
         out = []
         for lo, hi in zip(ends, ends[1:]):
             if hi - lo > 1:
-                # Of two blocks, which one a row is from; within one block, nothing.
-                two = number["a"][lo] != number["b"][lo]
-                half = number["over"][lo:hi].astype(np.int8) if two else np.zeros(hi - lo, np.int8)
+                half = number["over"][lo:hi] if number["a"][lo] != number["b"][lo] else None
                 links, first = compare(int(number["path"][lo]), half, bags[lo:hi], paths[lo:hi],
                                        number["copies"][lo:hi], similarity)
                 linked = (links > 0) | (first != np.arange(hi - lo))

@@ -66,6 +66,16 @@ def test_near_copies_stay_together_when_buckets_are_split(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in rows} == {(i, i - i % 6, 5) for i in range(240)}
 
 
+def test_links_count_once_when_a_bucket_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
+    texts = [" ".join([*(f"passage{p}word{i}" for i in range(90)), *(f"own{p}text{d}word{i}" for i in range(30))])
+             for p in range(30) for d in range(8)]
+    texts += [f"{t} end" for t in texts[::8]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = {r.doc_id: r.n_links for r in jaccard.near_duplicates(docs).collect()}
+    assert links == {i: int(i % 8 == 0 or i >= 240) for i in range(270)}
+
+
 def test_sketches(odd, empty):
     rows = sketch.with_next(odd.selectExpr("doc_id", "coalesce(text, '') text").withColumn(
         "sketch", sketch.sketch(sketch.F.col("text"))), bucket_rows=3)
