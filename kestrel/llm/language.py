@@ -7,6 +7,11 @@ of its training texts, and a text gets the language whose prototype has the
 largest cosine with it, both taken relative to the mean of all prototypes, which
 carries what the languages share.
 
+That cosine only ranks the languages: its largest value is positive for any text.
+Whether a text is in one of them at all is told by its mean n-gram's product with the
+plain prototypes, which doesn't depend on the text's length, as a share of what
+labelled texts of the language reach.
+
 Texts that are null or hold no letter get the language ``und`` and score 0. Rows
 without a text or language, or whose text has no letter, don't train. A table
 without any usable training row predicts ``und`` throughout.
@@ -33,6 +38,11 @@ UNKNOWN = "und"
 TRAINING_DOCS = 50_000
 #: Tasks that bundle the training texts.
 TRAINING_TASKS = 32
+#: Share of its labelled texts' mean product below which a text is not in a language. Whole
+#: labelled texts stay above it; random letters and other languages are below.
+LEAST_FIT = 0.25
+#: Texts of fewer n-grams are too short to tell that they are in no known language.
+LEAST_NGRAMS = 30
 #: Characters read at a time, so that memory doesn't follow a text's length.
 SLICE = 1 << 20
 #: Texts whose vectors are computed by one matrix product.
@@ -41,11 +51,17 @@ BLOCK = 128
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit prototypes relative to their common ``mean``, one row per language."""
+    """Unit prototypes relative to their common ``mean``, one row per language.
+
+    ``plain`` are the unit prototypes as they are, and ``typical`` is the product of each
+    with the mean n-gram of a text in its language.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
     mean: np.ndarray
+    plain: np.ndarray
+    typical: np.ndarray
 
 
 @cache
@@ -99,8 +115,8 @@ def _ngram_vectors(ids: np.ndarray) -> np.ndarray:
     return bound.astype(np.float32)
 
 
-def text_vectors(texts: list[str | None]) -> np.ndarray:
-    """One unit vector per text; zero where the text has no letter."""
+def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One unit vector per text, zero where it has no letter; its length per n-gram; the n-grams."""
     bags = [ngram_counts(t) for t in texts]
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     ids = np.unique(np.concatenate([b[0] for b in bags]))
@@ -112,16 +128,18 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
             counts[row, np.searchsorted(part, found[lo:hi])] = n[lo:hi]
         out += counts @ _ngram_vectors(part)
     length = np.linalg.norm(out, axis=1, keepdims=True)
-    return np.divide(out, length, out=out, where=length > 0)
+    total = np.array([b[1].sum() for b in bags], np.int64)
+    return np.divide(out, length, out=out, where=length > 0), length[:, 0] / np.maximum(total, 1), total
 
 
 def _bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sum of text vectors per language over one task's rows."""
+    """Per language, sums over one task's rows: unit vectors, mean n-grams, lengths of these, rows."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for start in range(0, len(batch), BLOCK):
             rows = batch.iloc[start:start + BLOCK]
-            vectors = text_vectors(list(rows["text"]))
+            vectors, length, _ = text_vectors(list(rows["text"]))
+            vectors = np.hstack([vectors, vectors * length[:, None], length[:, None], np.ones((len(rows), 1))])
             for lang in rows["lang"].unique():
                 part = vectors[(rows["lang"] == lang).to_numpy()].sum(axis=0, dtype=np.float64)
                 sums[lang] = sums.get(lang, 0.0) + part
@@ -149,46 +167,59 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         .select("lang", "v.value").orderBy("lang").collect()
     )
     if not sums:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS))
-    unit = np.array([r["value"] for r in sums])
-    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
+        none = np.zeros((0, DIMENSIONS))
+        return LanguageModel([], none, np.zeros(DIMENSIONS), none, np.zeros(0))
+    unit, ngrams, own, texts = np.split(
+        np.array([r["value"] for r in sums]), [DIMENSIONS, 2 * DIMENSIONS, 2 * DIMENSIONS + 1], axis=1)
+    length = np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
+    # Every text is held against the others only; a language with one text takes the others' median.
+    typical = ((unit * ngrams).sum(axis=1, keepdims=True) - own) / (length * np.maximum(texts - 1, 1))
+    if (texts > 1).any():
+        typical[texts == 1] = np.median(typical[texts > 1])
+    typical = np.maximum(typical[:, 0], 1e-12)
+    unit = unit / length
     mean = unit.mean(axis=0) if len(unit) > 1 else np.zeros(DIMENSIONS)
     apart = unit - mean
     apart /= np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
-    return LanguageModel([r["lang"] for r in sums], apart.astype(np.float32), mean.astype(np.float32))
+    return LanguageModel([r["lang"] for r in sums], apart.astype(np.float32), mean.astype(np.float32),
+                         unit.astype(np.float32), typical)
 
 
-def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    """The best language of each text and its cosine, cut to 0 to 1."""
-    vectors = text_vectors(texts)
+def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The best language of each text, its cosine, cut to 0 to 1, and whether the text is in any."""
+    vectors, length, total = text_vectors(texts)
     known = np.abs(vectors).max(axis=1, initial=0) > 0
     if not model.languages:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     apart = vectors - model.mean
     cosine = apart @ model.prototypes.T
     cosine /= np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
     best = cosine.argmax(axis=1)
     score = np.where(known, cosine[np.arange(len(texts)), best].clip(0, 1), 0.0)
-    return [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)], score
+    # Cosines of unrelated vectors vary by this much; the doubt counts for the text.
+    fit = (vectors @ model.plain.T + DIMENSIONS ** -0.5) * length[:, None] / model.typical
+    fits = known & ((fit.max(axis=1) >= LEAST_FIT) | (total < LEAST_NGRAMS))
+    return [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)], score, fits
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, replacing columns of these names."""
+    """Add ``lang_pred``, ``lang_score`` and ``lang_known``, replacing columns of these names."""
 
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @F.pandas_udf("lang_pred string, lang_score double, lang_known boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            langs, scores = [], []
+            langs, scores, known = [], [], []
             for start in range(0, len(batch), BLOCK):
-                found, score = classify(list(batch.iloc[start:start + BLOCK]), model)
+                found, score, fits = classify(list(batch.iloc[start:start + BLOCK]), model)
                 langs += found
                 scores += score.tolist()
-            yield pd.DataFrame({"lang_pred": langs, "lang_score": scores})
+                known += fits.tolist()
+            yield pd.DataFrame({"lang_pred": langs, "lang_score": scores, "lang_known": known})
 
     found = fresh(docs, "prediction")
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "lang_score")]
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "lang_score", "lang_known")]
     return docs.select("*", predict(F.col(text)).alias(found)).select(
-        *[F.col(f"`{c}`") for c in kept], f"{found}.lang_pred", f"{found}.lang_score")
+        *[F.col(f"`{c}`") for c in kept], f"{found}.lang_pred", f"{found}.lang_score", f"{found}.lang_known")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -205,12 +236,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents without letters and those that lean towards no known language.
+    """Drop documents without letters and those in no known language.
 
-    The rest keep all their columns as they are.
+    The rest keep all their columns as they are. Texts too short to tell stay.
     """
     model = fit_languages(docs)
     marked = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    found = identify_language(marked, model)
-    keep = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") > 0)
-    return found.where(keep).select("doc.*")
+    return identify_language(marked, model).where("lang_known").select("doc.*")

@@ -34,6 +34,18 @@ def test_languages(odd, empty):
     assert language.identify_language(empty, language.fit_languages(empty)).count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    english = "the weather was fine and the children played in the garden until their mother called them in".split()
+    german = "das wetter war schön und die kinder spielten im garten bis ihre mutter sie in das haus rief".split()
+    draw = np.random.default_rng(5)
+    rows = [(" ".join(draw.choice(words, 20)), lang) for words, lang in ((english, "en"), (german, "de")) for _ in range(50)]
+    # Made up for the test: random letters, and a language without labelled texts.
+    junk = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz  "), 200)) for _ in range(20)]
+    junk.append("Погода была хорошая, и дети играли в саду, пока мама не позвала их домой.")
+    docs = spark.createDataFrame([*rows, *((t, None) for t in junk), ("the garden", None)], "text string, lang string")
+    assert Counter(language.keep_identified(docs).collect()) == Counter([*rows, ("the garden", None)])
+
+
 def test_shared_lines_stay_in_the_last_document(odd, empty):
     rows = {r.doc_id: r for r in lines.drop_repeated_lines(odd).collect()}
     assert rows[13].text == f"{LINE}\nOwn 5." and rows[8].text == "Own 0." and rows[8].n_dropped == 1
