@@ -96,7 +96,7 @@ def _picked_sets(docs: DataFrame, expected: float) -> DataFrame:
 
 
 def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set and its shingles, for the documents in ``wanted`` (doc_id, set)."""
+    """set and its shingles, for the documents in ``wanted`` (doc_id, set) and those without an id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,9 +106,10 @@ def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 [pa.array(keys, pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())],
                 ["set", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return rows.mapInArrow(read, "set long, shingles binary").dropDuplicates(["set"])
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    nameless = rows.where("doc_id is null and text is not null").dropDuplicates(["text"])
+    return known.unionByName(nameless).mapInArrow(read, "set long, shingles binary").dropDuplicates(["set"])
 
 
 def _members(paths: DataFrame, small: int | None = None) -> DataFrame:

@@ -88,6 +88,11 @@ def test_links_count_once_when_a_bucket_is_compared_in_blocks(spark, monkeypatch
     assert links == {i: int(i % 8 == 0 or i >= 240) for i in range(270)}
 
 
+def test_texts_without_an_id_have_links(spark):
+    docs = spark.createDataFrame([(None, WORDS), (7, WORDS.replace("word60", "other"))], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.n_links) for r in jaccard.near_duplicates(docs).collect()} == {(None, 7, 1), (7, 7, 1)}
+
+
 def test_sketches(odd, empty):
     rows = sketch.with_next(odd.selectExpr("doc_id", "coalesce(text, '') text").withColumn(
         "sketch", sketch.sketch(sketch.F.col("text"))), bucket_rows=3)
