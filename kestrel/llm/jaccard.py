@@ -77,7 +77,7 @@ def picks(found: np.ndarray, path: int, expected: float) -> np.ndarray:
 
 
 def _picked_sets(docs: DataFrame, expected: float) -> DataFrame:
-    """doc_id, a hash of its shingle set (null if empty), the set's size, and what it picks."""
+    """doc_id, hashes of its text and shingle set (null if empty), the set's size, and what it picks."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +88,12 @@ def _picked_sets(docs: DataFrame, expected: float) -> DataFrame:
                 sizes.append(len(found))
                 paths.append(picks(found, 0, expected).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
-                 pa.array(paths, pa.list_(pa.int64()))], ["doc_id", "set", "size", "paths"])
+                [batch.column("doc_id"), batch.column("content"), pa.array(keys, pa.int64()),
+                 pa.array(sizes, pa.int32()), pa.array(paths, pa.list_(pa.int64()))], ["doc_id", "content", "set", "size", "paths"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, set long, size int, paths array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+    return rows.mapInArrow(
+        read, "doc_id long, content long, set long, size int, paths array<long>")
 
 
 def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -263,9 +264,11 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                    small: int = SMALL) -> DataFrame:
-    """doc_id, class_id (the smallest id of the class) and n_links, for every row of ``docs``."""
+def _classes(docs: DataFrame, similarity: float, recall: float, small: int) -> DataFrame:
+    """What ``near_duplicates`` returns, with ``content``, the text's hash, and ``label``, the class's own key.
+
+    Classes can share their smallest id, but not their label. It is null for texts without words.
+    """
     picked = saved(_picked_sets(docs, runs_for(recall, similarity) / similarity), "shingle-picks")
     sets = picked.where("set is not null").groupBy("set").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
@@ -286,12 +289,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         labels.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
     lowest = known.groupBy("label").agg(F.min("low").alias("class_id"))
     known = known.join(lowest, "label").select(
-        "set", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "set", "label", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return picked.join(known, "set", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        "doc_id", "content", "label", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                    small: int = SMALL) -> DataFrame:
+    """doc_id, class_id (the smallest id of the class) and n_links, for every row of ``docs``."""
+    return _classes(docs, similarity, recall, small).select("doc_id", "class_id", "n_links")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
@@ -300,10 +309,15 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each near-duplicate class, with its columns as they are.
 
-    Of several rows with that id one stays. Rows without an id stay.
+    Of several texts of a class with that id one stays, and so does one of equal rows without
+    words. Different texts that share an id are documents of their own. Rows without an id stay.
     """
-    classes = near_duplicates(docs).where("doc_id = class_id").select("class_id").distinct()
-    name = fresh(docs, "class_id_of_row")
-    kept = docs.where(F.col("doc_id").isNotNull()).join(
-        classes.withColumnRenamed("class_id", name), F.col("doc_id").cast("long") == F.col(name), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = saved(_classes(docs, SIMILARITY, RECALL, SMALL).where("doc_id is not null"), "classes")
+    first = rows.where("label is not null and doc_id = class_id").groupBy("label").agg(
+        F.min(F.struct("doc_id", "content")).alias("row")).select("row.*")
+    chosen = first.unionByName(rows.where("label is null").select("doc_id", "content"))
+    name, content = fresh(docs, "doc_id_of_row"), fresh(docs, "content_of_row")
+    kept = docs.where(F.col("doc_id").isNotNull()).withColumn(content, F.xxhash64("text")).join(
+        chosen.withColumnsRenamed({"doc_id": name, "content": f"{content}_"}),
+        (F.col("doc_id").cast("long") == F.col(name)) & (F.col(content) == F.col(f"{content}_")), "left_semi")
+    return kept.dropDuplicates(["doc_id", content]).drop(content).unionByName(docs.where(F.col("doc_id").isNull()))

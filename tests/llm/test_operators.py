@@ -93,6 +93,13 @@ def test_texts_without_an_id_have_links(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in jaccard.near_duplicates(docs).collect()} == {(None, 7, 1), (7, 7, 1)}
 
 
+def test_different_texts_with_one_id_stay(spark):
+    other = WORDS.replace("word", "term")
+    rows = [(1, WORDS), (1, other), (1, other), (1, None), (2, other.replace("term60", "new")), (3, "Own words.")]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(kept.collect()) == Counter([(1, WORDS), (1, other), (1, None), (3, "Own words.")])
+
+
 def test_sketches(odd, empty):
     rows = sketch.with_next(odd.selectExpr("doc_id", "coalesce(text, '') text").withColumn(
         "sketch", sketch.sketch(sketch.F.col("text"))), bucket_rows=3)
