@@ -36,6 +36,8 @@ NGRAM = 3
 UNKNOWN = "und"
 #: Texts that fit the prototypes, at most about this many; more rows add no accuracy.
 TRAINING_DOCS = 50_000
+#: Texts that a language keeps of its own in that choice, or all if it has fewer.
+LANGUAGE_DOCS = 500
 #: Tasks that bundle the training texts.
 TRAINING_TASKS = 32
 #: Share of its labelled texts' mean product below which a text is not in a language. Whole
@@ -151,13 +153,17 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   max_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Fit one prototype per language on about ``max_docs`` rows of ``labelled``.
 
-    The rows are chosen by a hash of their text, so a rerun fits the same model.
+    The rows are chosen by a hash of their text, so a rerun fits the same model. Rare
+    languages keep about ``LANGUAGE_DOCS`` rows each, which can come on top.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     share = max_docs / max(1, labelled.count())
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+        sizes = labelled.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("size"))
+        part = F.greatest(F.lit(share), LANGUAGE_DOCS / F.col("size"))
+        rows = rows.join(F.broadcast(sizes), "lang").where(
+            F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).select("text", "lang")
     sums = (
         rows.repartition(TRAINING_TASKS)
         .mapInPandas(_bundle, "lang string, bundle array<double>")

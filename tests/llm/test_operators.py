@@ -46,6 +46,12 @@ def test_texts_in_no_known_language_are_dropped(spark):
     assert Counter(language.keep_identified(docs).collect()) == Counter([*rows, ("the garden", None)])
 
 
+def test_rare_languages_keep_a_prototype(spark):
+    rows = [(f"common words {chr(97 + i % 26)}{'x' * (i // 26)}", "en") for i in range(2000)]
+    docs = spark.createDataFrame([*rows, ("seltene worte", "de"), ("mots rares", "fr")], "text string, lang string")
+    assert language.fit_languages(docs, max_docs=20).languages == ["de", "en", "fr"]
+
+
 def test_shared_lines_stay_in_the_last_document(odd, empty):
     rows = {r.doc_id: r for r in lines.drop_repeated_lines(odd).collect()}
     assert rows[13].text == f"{LINE}\nOwn 5." and rows[8].text == "Own 0." and rows[8].n_dropped == 1
