@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 from math import inf
 
@@ -30,9 +31,8 @@ from tokenizers import Tokenizer
 from kestrel.session import table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words and token pairs remembered in each Python process, and the longest such word.
-MOST_WORDS = 500_000
-MOST_PAIRS = 2_000_000
+#: Results of one kind remembered in each Python process, and the longest word they are kept of.
+MOST_KNOWN = 1_000_000
 LONGEST = 64
 #: Texts that are encoded at once.
 BATCH_TEXTS = 256
@@ -40,6 +40,22 @@ BATCH_TEXTS = 256
 WORD_END = 0x1000
 
 
+class _Known(dict):
+    """Results of ``work`` by its argument, worked out when first asked for."""
+
+    def __init__(self, work: Callable):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, asked):
+        found = self.work(asked)
+        if not isinstance(asked, str) or len(asked) <= LONGEST:
+            if len(self) >= MOST_KNOWN:
+                self.clear()
+            self[asked] = found
+        return found
+
+
 class PrefixEncoder:
     """Encodes and decodes texts as the tokenizer file at ``path`` says.
 
@@ -56,8 +72,7 @@ class PrefixEncoder:
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         if any(t[k] for t in told["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("special tokens that depend on their surroundings are not supported")
-        self.special_pattern = re.compile("(" + "|".join(
-            map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         names = {i: name for name, i in [*vocabulary.items(), *self.special.items()]}
         self.names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
 
@@ -68,17 +83,18 @@ class PrefixEncoder:
             if token in self.halves:
                 raise ValueError(f"two merges give the token {left + right!r}")
             self.rank[token], self.halves[token], self.merged[pair] = rank, pair, rank
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        #: Whether encoding two tokens' text gives just these two.
+        self.fit = _Known(lambda pair: self._fit(*pair))
+        self.pieces, self.words = _Known(self._piece), _Known(self._word)
         self.automaton = ahocorasick.Automaton()
         for name, token in vocabulary.items():
             if token not in self.halves or self._fit(*self.halves[token], apart=False):
                 key = self._key(name)
                 self.automaton.add_word(key, (token, len(key)))
         self.automaton.make_automaton()
-        if self.tokenizer.pre_tokenizer is None or len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a b")) != 2 or any(
-                " " in piece or "Ġ" in piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a b")):
-            raise ValueError("white space must part words and belong to none")
+        split = self.tokenizer.pre_tokenizer
+        if split is None or [piece for piece, _ in split.pre_tokenize_str("one two.,")] != ["one", "two", ".,"]:
+            raise ValueError("white space must part words and belong to none, and letters must stay together, without marks")
 
     def _key(self, name: str) -> str:
         """A token's or word's characters, the last of a word moved to a range of its own."""
@@ -107,26 +123,17 @@ class PrefixEncoder:
             else:
                 return True
 
-    def fit(self, left: int, right: int) -> bool:
-        """Whether encoding the two tokens' text gives just these two."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MOST_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._fit(left, right)
-        return known
-
     def last_tokens(self, word: str) -> tuple[list[int], list[int]]:
         """The last token of each prefix of ``word`` (a key), and where that token starts."""
-        last, start = [-1] * len(word), [0] * len(word)
+        last, start, fit = [-1] * len(word), [0] * len(word), self.fit
         for end, (token, size) in self.automaton.iter(word):
             if last[end] < 0:
                 before = end - size
-                if before < 0 or last[before] >= 0 and self.fit(last[before], token):
+                if before < 0 or last[before] >= 0 and fit[last[before], token]:
                     last[end], start[end] = token, before + 1
         return last, start
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         last, start = self.last_tokens(self._key(piece + self.suffix))
         if -1 in last:
             raise ValueError(f"no token for a byte of {piece!r}")
@@ -134,30 +141,31 @@ class PrefixEncoder:
         while at:
             ids.append(last[at - 1])
             at = start[at - 1]
-        return ids[::-1]
+        return array("i", ids[::-1]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of text without white space, as 32-bit numbers."""
-        ids = []
-        for part in self.special_pattern.split(word) if self.special_pattern else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                plain = self.tokenizer.normalizer.normalize_str(part) if self.tokenizer.normalizer else part
-                for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-                    ids += self._piece(piece)
-        found = np.array(ids, np.int32).tobytes()
-        if len(word) <= LONGEST:
-            if len(self.words) >= MOST_WORDS:
-                self.words.clear()
-            self.words[word] = found
-        return found
-
-    def encode(self, text: str | None) -> np.ndarray:
-        text, known = text or "", self.words.get
+        """Ids of normalized text without white space, as 32-bit numbers."""
+        letters = word.rstrip(".,")
+        if letters.isascii() and letters.isalpha():
+            return self.pieces[letters] + (self.pieces[word[len(letters):]] if len(letters) < len(word) else b"")
+        return b"".join([self.pieces[piece] for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)])
+
+    def _plain(self, text: str) -> bytes:
+        """Ids of text without special tokens."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
         for blank in "\t\n\r":
             text = text.replace(blank, " ")
-        return np.frombuffer(b"".join([known(w) or self._word(w) for w in text.split(" ") if w]), np.int32)
+        return b"".join(map(self.words.__getitem__, text.split(" ")))
+
+    def encode(self, text: str | None) -> np.ndarray:
+        text = text or ""
+        if not any(map(text.__contains__, self.special)):
+            return np.frombuffer(self._plain(text), np.int32)
+        # Every other part is a special token.
+        parts = self.special_pattern.split(text)
+        return np.frombuffer(b"".join([array("i", [self.special[part]]).tobytes() if at % 2 else self._plain(part)
+                                       for at, part in enumerate(parts)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included; unknown ids are left out."""

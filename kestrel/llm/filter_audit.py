@@ -3,8 +3,9 @@
 Texts become a sparse document-term matrix. Every task counts the words of its texts
 under numbers of its own; the numbers are then exchanged for those of one dictionary
 over all words. The matrix lies in shards of compressed rows: ``terms`` and ``counts``
-of all its texts in turn, and in ``starts`` where each text begins. The sum of a row
-is its text's number of words, the count of its entries that of distinct words.
+of all its texts in turn, as little-endian 64-bit and 32-bit numbers, and in ``starts``
+where each text begins. The sum of a row is its text's number of words, the count of
+its entries that of distinct words.
 
 With the other filters' verdicts, texts are reduced to counts per part and set of
 failed filters. Every order of the filters is worked out from those.
@@ -18,13 +19,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import permutations
 from math import factorial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import saved
@@ -34,41 +36,41 @@ FILTERS = "ABCDE"
 LEAST_WORDS = 100
 LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = "#$%&*|"
 #: Text of a shard in bytes; a longer text has a shard of its own.
 SHARD_BYTES = 8_000_000
+#: Ranges of numbers in the dictionary, at least, and about how many words share one.
+LEAST_RANGES = 512
+RANGE_WORDS = 500_000
 
 
-def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    """One list that holds all of ``parts``."""
-    values = np.concatenate(parts) if parts else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+def _one(values: pa.Array) -> pa.Array:
+    """A single row that is a list of ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _shard(number: int, keys: list[pa.Array], rows: list[Counter], words: dict[bytes, int]) -> pa.RecordBatch:
+    entries = sum(map(len, rows))
+    terms = np.fromiter((words[w] for row in rows for w in row), "<i8", entries)
+    counts = np.fromiter((n for row in rows for n in row.values()), "<i4", entries)
+    starts = np.cumsum([0, *map(len, rows)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(starts, pa.int64())), pa.array([terms.tobytes()]),
+         pa.array([counts.tobytes()]), _one(pa.array(list(words), pa.binary()).cast(pa.string()))],
+        ["shard", "keys", "starts", "terms", "counts", "words"])
 
 
 def _local_shards(texts: DataFrame) -> DataFrame:
     """Shards whose ``terms`` are places in the shard's own list of ``words``."""
-    key = texts.schema["key"].dataType.simpleString()
-
-    def shard(number: int, keys: list[pa.Array], rows: list[Counter], words: dict[bytes, int]) -> pa.RecordBatch:
-        sizes = np.array([0, *map(len, rows)])
-        terms = [np.fromiter((words[w] for w in row), np.int32, len(row)) for row in rows]
-        counts = [np.fromiter(row.values(), np.int32, len(row)) for row in rows]
-        found = pa.concat_arrays(keys)
-        listed = pa.array([b.decode("utf-8", "replace") for b in words], pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found),
-             _lists([np.cumsum(sizes)], pa.int64()), _lists(terms, pa.int32()), _lists(counts, pa.int32()),
-             pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)],
-            ["shard", "keys", "starts", "terms", "counts", "words"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         keys, rows, words, held = [], [], {}, 0
         for batch in batches:
-            for at, text in enumerate(batch.column("text").cast(pa.binary())):
-                text = text.as_py() or b""
+            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                text = text or b""
                 if rows and held + len(text) > SHARD_BYTES:
-                    yield shard(number, keys, rows, words)
+                    yield _shard(number, keys, rows, words)
                     number, keys, rows, words, held = number + 1, [], [], {}, 0
                 row = Counter(text.split())
                 for word in row:
@@ -77,10 +79,22 @@ def _local_shards(texts: DataFrame) -> DataFrame:
                 rows.append(row)
                 held += len(text)
         if rows:
-            yield shard(number, keys, rows, words)
+            yield _shard(number, keys, rows, words)
+
+    key = texts.schema["key"].dataType.simpleString()
+    return texts.select("key", "text").mapInArrow(
+        count, f"shard long, keys array<{key}>, starts array<long>, terms binary, counts binary, words array<string>")
 
-    return texts.select("key", "text").mapInArrow(count, (
-        f"shard long, keys array<{key}>, starts array<long>, terms array<int>, counts array<int>, words array<string>"))
+
+def _numbered(words: DataFrame, total: int) -> DataFrame:
+    """``words`` with ``term``, one number for all rows of a word.
+
+    Words are dealt to ranges of numbers by a hash and numbered there in order.
+    """
+    ranges = F.lit(max(LEAST_RANGES, total // RANGE_WORDS))
+    place = F.dense_rank().over(Window.partitionBy("range").orderBy("word"))
+    return words.withColumn("range", F.pmod(F.xxhash64("word"), ranges)).withColumn(
+        "term", F.shiftleft("range", 40) + place - 1).drop("range")
 
 
 def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,40 +104,54 @@ def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     to stay with a text.
     """
     shards = saved(_local_shards(texts), "word-counts")
-    listed = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    # Numbers are fixed by writing them; a lost executor can't change them any more.
-    dictionary = saved(listed.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    numbers = listed.join(dictionary, "word").groupBy("shard").agg(
-        F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("numbers"))
+    total = shards.agg(F.sum(F.size("words"))).first()[0] or 0
+    words = _numbered(shards.select("shard", F.posexplode("words").alias("place", "word")), total)
+    numbers = words.groupBy("shard").agg(F.collect_list(F.struct("place", "term")).alias("numbers"))
+
+    def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for terms, places, numbers in zip(*(batch.column(c) for c in ("terms", "places", "numbers"))):
+                terms = np.frombuffer(terms.as_py(), "<i8")
+                if len(terms):
+                    known = np.zeros(len(places.values), "<i8")
+                    known[places.values.to_numpy()] = numbers.values.to_numpy()
+                    terms = known[terms]
+                found.append(terms.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, ("keys", "starts")), pa.array(found, pa.binary()), batch.column("counts")],
+                ["keys", "starts", "terms", "counts"])
+
+    key = texts.schema["key"].dataType.simpleString()
     matrix = shards.drop("words").join(numbers, "shard", "left").select(
-        "shard", "keys", "starts", F.transform("terms", lambda place: F.get("numbers", place)).alias("terms"), "counts")
-    return matrix, dictionary
+        "keys", "starts", "terms", "counts", F.col("numbers.place").alias("places"), F.col("numbers.term").alias("numbers"))
+    return (matrix.mapInArrow(exchange, f"keys array<{key}>, starts array<long>, terms binary, counts binary"),
+            words.select("word", "term").distinct())
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """key, words (the sum of its row) and distinct_words (the row's entries) of every text."""
-    key = matrix.schema["keys"].dataType.elementType.simpleString()
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                keys, starts, terms, counts = (batch.column(c)[at].values for c in ("keys", "starts", "terms", "counts"))
-                starts = starts.to_numpy()
-                sums = np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])[starts]
-                entries = np.concatenate([[0], np.cumsum(terms.is_valid().to_numpy(zero_copy_only=False))])[starts]
+            for keys, starts, counts in zip(*(batch.column(c) for c in ("keys", "starts", "counts"))):
+                starts = starts.values.to_numpy()
+                sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), "<i4"), dtype=np.int64)])[starts]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(np.diff(sums), pa.int64()), pa.array(np.diff(entries), pa.int64())],
+                    [keys.values, pa.array(np.diff(sums), pa.int64()), pa.array(np.diff(starts), pa.int64())],
                     ["key", "words", "distinct_words"])
 
-    return matrix.select("keys", "starts", "terms", "counts").mapInArrow(
-        total, f"key {key}, words long, distinct_words long")
+    key = matrix.schema["keys"].dataType.elementType.simpleString()
+    return matrix.select("keys", "starts", "counts").mapInArrow(total, f"key {key}, words long, distinct_words long")
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
     """doc_id, part, digest of the text, and ``fails``: which of the filters A to D each text fails."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * MOST_CAPITALS_PERCENT
-    found = F.concat(F.when(capitals, "C").otherwise(""), F.when(text.rlike(SYMBOLS), "D").otherwise(""))
+    # One match per capital, however far apart they are.
+    capitals = F.regexp_count(text, F.lit("[^A-Z]*+[A-Z]")) * 100 > F.length(text) * MOST_CAPITALS_PERCENT
+    symbol = reduce(Column.__or__, [text.contains(c) for c in SYMBOLS])
+    found = F.concat(F.when(capitals, "C").otherwise(""), F.when(symbol, "D").otherwise(""))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
                    F.unhex(F.sha2(text, 256)).alias("digest"), found.alias("fails"))
     matrix, _ = term_matrix(docs.select(key.alias("key"), text.alias("text")))

@@ -41,7 +41,7 @@ def test_each_prefix_ends_in_its_own_last_token(library):
             at = start[at - 1]
         # Without the mark for its end, a prefix is what an unfinished word would be.
         assert "".join(library.id_to_token(i) for i in reversed(ids)) == word[:end + 1]
-        assert all(coder.fit(a, b) for b, a in zip(ids, ids[1:]))
+        assert all(coder.fit[a, b] for b, a in zip(ids, ids[1:]))
 
 
 def test_rows_and_digests(spark, library, tmp_out):

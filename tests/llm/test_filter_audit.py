@@ -3,6 +3,7 @@
 import re
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from kestrel.llm import filter_audit as audit
@@ -69,8 +70,9 @@ def test_matrix_holds_every_text(docs, monkeypatch):
     assert len(set(word.values())) == len(word) == dictionary.count()
     found = []
     for shard in matrix.collect():
+        terms, counts = np.frombuffer(shard.terms, "<i8"), np.frombuffer(shard.counts, "<i4")
         for key, start, end in zip(shard["keys"], shard.starts, shard.starts[1:]):
-            row = {word[t]: n for t, n in zip(shard.terms[start:end], shard.counts[start:end])}
+            row = {word[t]: n for t, n in zip(terms[start:end], counts[start:end])}
             found.append((key.doc_id or 0, sorted(row.items())))
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text, _ in ROWS]
     assert sorted(found) == sorted((d or 0, sorted((w, t.count(w)) for w in set(t))) for (d, _, _), t in zip(ROWS, split))
