@@ -3,10 +3,11 @@
 Two texts are linked if the Jaccard similarity of their shingle sets is at least
 ``SIMILARITY``. Every set picks a few of its shingles by a hash, each with a
 chance that falls with the set's size; sets that pick the same shingle meet in a
-bucket. Buckets of more than ``SMALL`` sets are split again by further shingles
-that their sets pick, so that texts that share one passage part ways while near
-copies stay together. In the end every bucket is compared whole. Independent runs
-of picking are repeated until the chance of missing a pair is below the target.
+bucket. Buckets of more than ``SMALL`` sets are split again: their sets go on with
+keys of ``DEEPER`` further shingles each, so that texts that share one passage part
+ways while near copies stay together. Where most stay together, the bucket stays as
+it is. In the end every bucket is compared whole. Independent runs of picking are
+repeated until the chance of missing a pair is below the target.
 
 Equal shingle sets are joined as one and count as often as they occur. Texts of
 one to four words are one shingle. Null texts and those without words have no
@@ -30,9 +31,12 @@ from kestrel.session import table
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
-#: Sets that a bucket may hold before it is split, and how often it is split.
-SMALL = 20_000
-DEPTH = 2
+#: Sets that a bucket may hold before it is split.
+SMALL = 10_000
+#: Shingles in a key by which large buckets are split, and such keys per set. A pair with a
+#: similarity of 0.8 shares none of its keys with a chance of (1 - 0.8 ** 4) ** 20, or 0.00003.
+DEEPER = 4
+KEYS = 20
 #: Shingles and sets of a bucket that one task compares; larger buckets go by pairs of blocks.
 BLOCK_SHINGLES = 4_000_000
 BLOCK_SETS = 16_000
@@ -76,24 +80,36 @@ def picks(found: np.ndarray, path: int, expected: float) -> np.ndarray:
     return found[drawn < np.uint64(int(limit * (1 << 53)))]
 
 
+def deeper_keys(found: np.ndarray) -> np.ndarray:
+    """Keys of ``DEEPER`` shingles each, drawn alike from every set: the next ones after fixed places."""
+    places = np.arange(DEEPER * KEYS, dtype=np.uint64) * np.uint64((1 << 64) // (DEEPER * KEYS))
+    drawn = found[np.searchsorted(found, places) % len(found)].reshape(DEEPER, KEYS)
+    keys = np.arange(KEYS, dtype=np.uint64)
+    for row in drawn:
+        keys = _mix(keys * ODD[0] + row)
+    return keys.astype(np.uint32).view(np.int32)
+
+
 def _picked_sets(docs: DataFrame, expected: float) -> DataFrame:
-    """doc_id, hashes of its text and shingle set (null if empty), the set's size, and what it picks."""
+    """doc_id, hashes of its text and shingle set (null if empty), the set's size, what it picks, and deeper keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, paths = [], [], []
+            keys, sizes, paths, deeper = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
                 keys.append(np.int64(xxhash.xxh3_64_intdigest(found) - (1 << 63)) if len(found) else None)
                 sizes.append(len(found))
                 paths.append(picks(found, 0, expected).view(np.int64))
+                deeper.append(deeper_keys(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("content"), pa.array(keys, pa.int64()),
-                 pa.array(sizes, pa.int32()), pa.array(paths, pa.list_(pa.int64()))], ["doc_id", "content", "set", "size", "paths"])
+                [batch.column("doc_id"), batch.column("content"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
+                 pa.array(paths, pa.list_(pa.int64())), pa.array(deeper, pa.list_(pa.int32()))],
+                ["doc_id", "content", "set", "size", "paths", "deeper"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
     return rows.mapInArrow(
-        read, "doc_id long, content long, set long, size int, paths array<long>")
+        read, "doc_id long, content long, set long, size int, paths array<long>, deeper array<int>")
 
 
 def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -113,39 +129,25 @@ def _set_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return known.unionByName(nameless).mapInArrow(read, "set long, shingles binary").dropDuplicates(["set"])
 
 
-def _members(paths: DataFrame, small: int | None = None) -> DataFrame:
-    """Buckets of two sets or more; of buckets with the same sets, one.
-
-    Buckets of more than ``small`` sets all stay: they are split by different shingles,
-    and a pair that parts in one of them can stay together in another.
-    """
+def _members(paths: DataFrame) -> DataFrame:
+    """Buckets of two sets or more; of buckets with the same sets, one."""
     counts = paths.groupBy("path").agg(
         F.count("*").alias("sets"), F.sum(F.col("size").cast("long")).alias("load"),
         F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("who")).where(F.col("sets") > 1)
-    split = F.lit(None) if small is None else F.when(F.col("sets") > small, F.col("path"))
-    one = counts.groupBy("who", "sets", "load", split.alias("split")).agg(F.min("path").alias("path"))
+    one = counts.groupBy("who", "sets", "load").agg(F.min("path").alias("path"))
     return paths.join(one.select("path", "sets", "load"), "path")
 
 
-def _split(members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """The paths on which the sets of large buckets go on."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, paths = [], []
-            for row, (path, raw) in enumerate(zip(batch.column("path").to_pylist(),
-                                                  batch.column("shingles").to_pylist())):
-                more = picks(np.frombuffer(raw, np.uint64), path, 2 / similarity)
-                more = _mix(more * ODD[0] + np.uint64(path & (1 << 64) - 1)).view(np.int64)
-                rows += [row] * len(more)
-                paths += more.tolist()
-            of = pa.array(rows, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set").take(of), batch.column("size").take(of), batch.column("copies").take(of),
-                 pa.array(paths, pa.int64())], ["set", "size", "copies", "path"])
-
-    return members.join(contents, "set").select("path", "set", "size", "copies", "shingles").mapInArrow(
-        choose, "set long, size int, copies long, path long")
+def _split(large: DataFrame, deeper: DataFrame) -> DataFrame:
+    """What to compare instead of ``large`` buckets: parts of them, or all where parts hold more sets."""
+    parts = large.select("path", "set", "size", "copies").join(deeper, "set").select(
+        F.col("path").alias("whole"), "set", "size", "copies", F.posexplode("deeper").alias("key", "value"))
+    parts = saved(_members(parts.withColumn("path", F.xxhash64("whole", "key", "value"))), "bucket-parts")
+    weight = parts.groupBy(F.col("whole").alias("path")).agg(F.count("*").alias("parted"))
+    # As many rows as there are large buckets.
+    whole = large.select("path", "sets").distinct().join(weight, "path").where("parted >= sets").select("path")
+    return large.join(whole, "path", "left_semi").unionByName(
+        parts.join(whole.withColumnRenamed("path", "whole"), "whole", "left_anti").drop("whole", "key", "value"))
 
 
 def _matrix(bags: list[np.ndarray]) -> np.ndarray:
@@ -273,15 +275,13 @@ def _classes(docs: DataFrame, similarity: float, recall: float, small: int) -> D
     sets = picked.where("set is not null").groupBy("set").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
         F.first("paths").alias("paths"))
-    members = saved(_members(sets.select("set", "size", "copies", F.explode("paths").alias("path")), small), "buckets")
+    members = saved(_members(sets.select("set", "size", "copies", F.explode("paths").alias("path"))), "buckets")
+    large = members.where(F.col("sets") > small)
+    if not large.isEmpty():
+        deeper = picked.where("set is not null").groupBy("set").agg(F.first("deeper").alias("deeper"))
+        members = saved(members.where(F.col("sets") <= small).unionByName(_split(large, deeper)), "buckets")
     owners = sets.join(members.select("set").distinct(), "set", "left_semi")
     contents = saved(_set_contents(docs, owners), "shingles")
-    for depth in range(1, DEPTH + 1):
-        large = members.where(F.col("sets") > small)
-        if large.isEmpty():
-            break
-        deeper = _members(_split(large, contents, similarity).distinct(), small if depth < DEPTH else None)
-        members = saved(members.where(F.col("sets") <= small).unionByName(deeper), "buckets")
     links = saved(_links(members, contents, similarity), "links")
     labels = components(links.where("set != other").select(F.col("set").alias("a"), F.col("other").alias("b")))
     degree = links.groupBy("set").agg(F.sum("links").alias("links"))

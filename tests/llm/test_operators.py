@@ -84,6 +84,23 @@ def test_near_copies_stay_together_when_buckets_are_split(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in rows} == {(i, i - i % 6, 5) for i in range(240)}
 
 
+def test_links_equal_brute_force_where_many_texts_share_a_passage(spark):
+    draw = np.random.default_rng(7)
+    passage = [f"passage{i}" for i in range(60)]
+    texts = []
+    for group in range(60):
+        own = [f"w{x}" for x in draw.integers(0, 5000, 90)]
+        for copy in range(1 + group % 4):
+            words = [*own[:40], *(passage if group % 4 else []), *own[40:]]
+            words[3 * copy] = f"new{copy}"
+            texts.append(" ".join(words))
+    bags = [set(jaccard.shingles(t).tolist()) for t in texts]
+    right = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in bags) - 1 for i, a in enumerate(bags)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for small in (4, 10_000):
+        assert {r.doc_id: r.n_links for r in jaccard.near_duplicates(docs, small=small).collect()} == right
+
+
 def test_links_count_once_when_a_bucket_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
     texts = [" ".join([*(f"passage{p}word{i}" for i in range(90)), *(f"own{p}text{d}word{i}" for i in range(30))])
