@@ -40,7 +40,8 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
 _NUMBER = (r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
            r'(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}\]])')
 # Numbers that a JSON reader writes in another way: fractions, exponents and minus zero.
-_REWRITTEN_NUMBER = r'[:,\[]\s*-?(?:0\b|\d+[.eE])'
+# A colon counts only after a quote, so times within strings are left out.
+_REWRITTEN_NUMBER = r'(?:"\s*:|[,\[])\s*-?(?:0\b|\d+[.eE])'
 
 
 def numbers_as_written(json: Column) -> Column:
@@ -52,7 +53,17 @@ def numbers_as_written(json: Column) -> Column:
                   F.regexp_replace(json, _NUMBER, '$1"$2"')).otherwise(json)
 
 
+def closing_mark(text: Column) -> Column:
+    """A JSON string that ``text`` can't hold by chance: its own hash.
+
+    JSON readers stop where the first value ends. In an array of a text and its mark
+    the mark comes second only if the text is one whole value.
+    """
+    return F.concat(F.lit('"'), F.xxhash64(text).cast("string"), F.lit('"'))
+
+
 def is_one_json_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value with nothing but white space after it."""
-    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(length == 2, F.lit(False))
+    mark = closing_mark(text)
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.coalesce(F.concat(F.lit('"'), second, F.lit('"')) == mark, F.lit(False))

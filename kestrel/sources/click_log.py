@@ -12,16 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.text import is_one_json_value, numbers_as_written
+from kestrel.functions.text import closing_mark, numbers_as_written
 from kestrel.functions.timeparse import iso_epoch_seconds
 
-# Top-level fields are all read as raw text, so no value can fail the record
-# by its type; only a line that is not a JSON object lands in the corrupt column.
+# Top-level fields are all read as raw text, so no value can fail the record by its type.
 _TOP_FIELDS = ["user", "sessionID", "session_id", "createdAt", "craetedAt",
                "created_at", "type", "payload"]
 TOP_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in _TOP_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())]
+    [T.StructField(name, T.StringType()) for name in [*_TOP_FIELDS, "_end"]]
 )
 _LIST_FIELDS = ["popular", "recommended", "recent", "recs", "results"]
 PAYLOAD_SCHEMA = T.StructType(
@@ -29,8 +27,7 @@ PAYLOAD_SCHEMA = T.StructType(
      for name in ["itemId", "item_id", "subAction", "new", "marker", "rating", "length"]]
     + [T.StructField(name, T.ArrayType(T.StringType())) for name in _LIST_FIELDS]
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-                 "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 EVENT_COLUMNS = [
     "log_file", "line_no", "received_at", "user", "session", "ts", "type", "item",
@@ -45,36 +42,39 @@ REASON_MISSING_FIELD = "missing_field"
 REASON_BAD_TIME = "bad_time"
 
 
-def _object(text: Column) -> Column:
-    return F.from_json(numbers_as_written(text), TOP_SCHEMA, _JSON_OPTIONS)
+def _read(text: Column, repaired: bool) -> Column:
+    """A struct of ``obj``, the fields of ``text``, and ``repaired``; null unless it is one JSON object.
+
+    The text is read as the first of two objects, and the second must be found whole.
+    """
+    mark = closing_mark(text)
+    both = F.concat(F.lit("["), numbers_as_written(text), F.lit(',{"_end":'), mark, F.lit("}]"))
+    parsed = F.from_json(both, T.ArrayType(TOP_SCHEMA), _JSON_OPTIONS)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & p[0].isNotNull() & (
+        F.concat(F.lit('"'), p[1]["_end"], F.lit('"')) == mark))
+    return F.get(F.transform(whole, lambda p: F.struct(p[0].alias("obj"), F.lit(repaired).alias("repaired"))), F.lit(0))
 
 
-def _is_object(parsed: Column, text: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_json_value(text)
+def _single_quotes(line: Column) -> Column:
+    """The line with every doubled quote as one, null if it has none."""
+    return F.when(line.contains('""'), F.replace(line, F.lit('""'), F.lit('"')))
 
 
 def with_json_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_obj``: the line parsed as a JSON object as is, else after turning
-    every doubled quote into one; null when neither reads as an object."""
-    # Generators keep Spark from copying the parse into every column and filter.
+    every doubled quote into one; null when neither reads as an object.
+    ``_repaired`` tells which."""
     line = F.col(line_col)
-    as_is = lines.withColumn("_obj1", F.explode(F.array(_object(line))))
-    as_is = as_is.withColumn("_obj1", F.explode(F.array(
-        F.when(_is_object(F.col("_obj1"), line), F.col("_obj1")))))
-    # Lines that read as they are skip the second parse.
-    repaired_text = F.when(F.col("_obj1").isNull(), F.replace(line, F.lit('""'), F.lit('"')))
-    repaired = as_is.withColumn("_text2", repaired_text).withColumn(
-        "_obj2", F.explode(F.array(_object(F.col("_text2")))))
-    return repaired.withColumn("_obj", F.explode(F.array(F.coalesce(
-        F.col("_obj1"), F.when(_is_object(F.col("_obj2"), F.col("_text2")), F.col("_obj2")))))
-    ).drop("_obj1", "_obj2", "_text2")
+    # The generator keeps Spark from copying the parse into every column and filter.
+    read = F.explode(F.array(F.coalesce(_read(line, False), _read(_single_quotes(line), True))))
+    return lines.withColumn("_read", read).select(
+        *lines.columns, F.col("_read.obj").alias("_obj"), F.col("_read.repaired").alias("_repaired"))
 
 
 def json_text(line_col: str = "line") -> Column:
     """The text that ``with_json_object`` read: the line, or its quote repair."""
     line = F.col(line_col)
-    return F.when(_is_object(_object(line), line), line).otherwise(
-        F.replace(line, F.lit('""'), F.lit('"')))
+    return F.when(F.col("_repaired"), _single_quotes(line)).otherwise(line)
 
 
 def parse_lines(click_log: DataFrame) -> DataFrame:

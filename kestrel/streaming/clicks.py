@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators import routing, sessions
 from kestrel.plans.clickstream import summary_lines
-from kestrel.session import scratch_path
+from kestrel.session import as_text_table, is_text_folder, number_lines, path_exists, scratch_path, table, text_blocks
 from kestrel.sources import click_log as clicks
 from kestrel.streaming.parts import read_parts, write_part
 
@@ -48,6 +48,22 @@ def user_bucket(user: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
+def read_click_stream(spark: SparkSession, source: str, text: bool = False) -> DataFrame:
+    """A stream of new click log files: Parquet, or plain text with ``text``."""
+    return text_blocks(spark.readStream, spark, source) if text else read_stream(spark, source, CLICK_LOG_SCHEMA)
+
+
+def click_lines(batch: DataFrame) -> DataFrame:
+    """The click log rows of a micro-batch, which holds whole files."""
+    return as_text_table(number_lines(batch), "click_log") if "block" in batch.columns else batch
+
+
+def click_source(spark: SparkSession, data_dir: str) -> tuple[str, bool]:
+    """Where a data folder has its click log, and whether as text."""
+    text = is_text_folder(spark, data_dir, "click_log")
+    return os.path.join(data_dir, "click_log" if text else "click_log.parquet"), text
+
+
 def read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
     """A Parquet file stream over a landing folder (files at any depth, as in
     ``dt=…/hour=…`` layouts), or over one file given by path."""
@@ -65,17 +81,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: str,
               keys: list[str] = KEYS, touched: list | None = None) -> DataFrame:
     """Rows whose key is not yet in ``store``, reading only touched partitions."""
-    if not _exists(spark, store):
+    if not path_exists(spark, store):
         return rows
     if touched is None:
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
@@ -107,8 +116,8 @@ def ingest_batch(batch: DataFrame, events_path: str, quarantine_path: str) -> No
 
 
 def start_click_ingest(spark: SparkSession, source: str, state_dir: str,
-                       trigger: dict | None = None):
-    """Start the ingest stream from a folder (or file) of click log Parquet.
+                       trigger: dict | None = None, text: bool = False):
+    """Start the ingest stream from a folder (or file) of click log Parquet, or text files.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword, by default
     ``{"availableNow": True}``; a live feed would use
@@ -116,9 +125,9 @@ def start_click_ingest(spark: SparkSession, source: str, state_dir: str,
     """
     events_path = os.path.join(state_dir, "events")
     quarantine_path = os.path.join(state_dir, "quarantine")
-    stream = read_stream(spark, source, CLICK_LOG_SCHEMA)
+    stream = read_click_stream(spark, source, text)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _: ingest_batch(df, events_path, quarantine_path))
+              .foreachBatch(lambda df, _: ingest_batch(click_lines(df), events_path, quarantine_path))
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
@@ -127,7 +136,8 @@ def start_click_ingest(spark: SparkSession, source: str, state_dir: str,
 def stream_click_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the whole click log into the event table and return that table."""
     state_dir = state_dir or scratch_path(spark, "click-ingest")
-    query = start_click_ingest(spark, os.path.join(data_dir, "click_log.parquet"), state_dir)
+    source, text = click_source(spark, data_dir)
+    query = start_click_ingest(spark, source, state_dir, text=text)
     query.awaitTermination()
     schema = clicks.accepted(clicks.parse_lines(spark.createDataFrame([], CLICK_LOG_SCHEMA))).schema
     return spark.read.schema(schema).parquet(os.path.join(state_dir, "events")).select(*clicks.EVENT_COLUMNS)
@@ -209,7 +219,7 @@ def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str |
     profile table and return the table after the last day."""
     store = SessionStore(spark, state_dir or scratch_path(spark, "session-upsert"),
                          rows_per_bucket=rows_per_bucket)
-    log = spark.read.parquet(os.path.join(data_dir, "click_log.parquet"))
+    log = table(spark, data_dir, "click_log")
     arrival_day = F.to_date(F.col("received_at"))
     days = [r[0] for r in log.select(arrival_day.alias("d")).distinct().orderBy("d").collect()]
     for day in days:
@@ -221,12 +231,12 @@ def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str |
 
 
 def start_session_summary(spark: SparkSession, source: str, state_dir: str,
-                          trigger: dict | None = None):
+                          trigger: dict | None = None, text: bool = False):
     """Start a stream that keeps the session summary current."""
     store = SessionStore(spark, os.path.join(state_dir, "store"))
-    stream = read_stream(spark, source, CLICK_LOG_SCHEMA)
+    stream = read_click_stream(spark, source, text)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: store.apply(df, label=f"{batch_id:012d}"))
+              .foreachBatch(lambda df, batch_id: store.apply(click_lines(df), label=f"{batch_id:012d}"))
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start(), store
@@ -236,7 +246,7 @@ def stream_session_summary(spark: SparkSession, data_dir: str,
                            state_dir: str | None = None) -> DataFrame:
     """Stream the click log and return the current summary line per segment."""
     state_dir = state_dir or scratch_path(spark, "session-summary")
-    query, store = start_session_summary(spark, os.path.join(data_dir, "click_log.parquet"),
-                                         state_dir)
+    source, text = click_source(spark, data_dir)
+    query, store = start_session_summary(spark, source, state_dir, text=text)
     query.awaitTermination()
     return summary_lines(store.profiles())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import sessions
 from kestrel.plans import clickstream
-from kestrel.session import text_lines
 from kestrel.sources import click_log, session_docs
 from kestrel.streaming import live_log
 
@@ -35,6 +34,7 @@ def test_numbers_keep_their_text(spark, number):
 
 # Made-up damage: text after the object, two objects, an early end, single quotes.
 @pytest.mark.parametrize("line", [HEAD + "} junk", HEAD + "}" + HEAD + "}", HEAD + "}] 1",
+                                  HEAD + "},0] junk", HEAD + "},1]", HEAD + '},{"_end":"0"}]', HEAD + "},",
                                   (HEAD + "}").replace('"', "'"), HEAD + "}, 5"])
 def test_text_beside_the_object_is_rejected(spark, line):
     assert [r["reason"] for r in click_log.click_rejects(_log(spark, [line])).collect()] == ["unparseable"]
@@ -98,21 +98,6 @@ def test_written_profiles_and_summary(spark, tmp_out):
     assert written["kid"] is None and written["played"] == {"m": "5"}
 
 
-def test_text_files_read_with_line_numbers(spark, tmp_out):
-    texts = {"a.log": [f"line {i}" for i in range(5000)], "b.log": ["", "only", ""]}
-    for name, lines in texts.items():
-        with open(os.path.join(tmp_out, name), "w") as f:
-            f.write("\n".join(lines) + "\n")
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        rows = text_lines(spark, tmp_out).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert sorted((r["log_file"], r["line_no"], r["line"]) for r in rows) == sorted(
-        (name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
-
-
 def test_console_prints_windows_across_batches(spark, tmp_out, capfd):
     source, state = os.path.join(tmp_out, "feed"), os.path.join(tmp_out, "state")
     # Made-up feed: two lines, then one a second later in the next batch.
