@@ -40,8 +40,8 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
 _NUMBER = (r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
            r'(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}\]])')
 # Numbers that a JSON reader writes in another way: fractions, exponents and minus zero.
-# A colon counts only after a quote, so times within strings are left out.
-_REWRITTEN_NUMBER = r'(?:"\s*:|[,\[])\s*-?(?:0\b|\d+[.eE])'
+# A colon doesn't count after a digit, so times within strings are left out.
+_REWRITTEN_NUMBER = r'[:,\[](?<!\d:)\s*-?(?:0\b|\d+[.eE])'
 
 
 def numbers_as_written(json: Column) -> Column:

@@ -24,7 +24,7 @@ TOP_SCHEMA = T.StructType(
 _LIST_FIELDS = ["popular", "recommended", "recent", "recs", "results"]
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType())
-     for name in ["itemId", "item_id", "subAction", "new", "marker", "rating", "length"]]
+     for name in ["itemId", "item_id", "subAction", "new", "marker", "rating", "length", "_corrupt"]]
     + [T.StructField(name, T.ArrayType(T.StringType())) for name in _LIST_FIELDS]
 )
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
@@ -86,17 +86,22 @@ def parse_lines(click_log: DataFrame) -> DataFrame:
     obj = with_json_object(click_log.select("log_file", "line_no", "received_at", "line"))
     o = F.col("_obj")
     payload_text = o["payload"]
-    obj = obj.withColumn("_payload", F.explode(F.array(
-        F.from_json(numbers_as_written(payload_text), PAYLOAD_SCHEMA))))
-    payload = F.col("_payload")
     time_text = F.coalesce(o["createdAt"], o["craetedAt"], o["created_at"])
+    # Generators keep Spark from working these out again for every filter.
+    obj = obj.withColumn("_typed", F.explode(F.array(F.struct(
+        F.from_json(numbers_as_written(payload_text), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("payload"),
+        iso_epoch_seconds(time_text).alias("ts")))))
+    payload = F.col("_typed.payload")
+    # A readable object that starts with a key isn't empty; other payloads are looked at again.
+    filled = F.when(payload_text.startswith('{"') & payload["_corrupt"].isNull(), F.lit(True)).otherwise(
+        F.coalesce(F.size(F.json_object_keys(payload_text)), F.lit(0)) > 0)
     typed = obj.select(
         "log_file", "line_no", "received_at", "line",
         o.isNotNull().alias("_readable"),
         o["user"].alias("user"),
         F.coalesce(o["sessionID"], o["session_id"]).alias("session"),
         time_text.alias("_time"),
-        iso_epoch_seconds(time_text).alias("ts"),
+        F.col("_typed.ts"),
         o["type"].alias("type"),
         F.coalesce(payload["itemId"], payload["item_id"]).alias("item"),
         payload["marker"].alias("marker"),
@@ -106,8 +111,7 @@ def parse_lines(click_log: DataFrame) -> DataFrame:
         payload["new"].alias("new_value"),
         *[F.coalesce(payload[name], F.array().cast("array<string>")).alias(name)
           for name in _LIST_FIELDS],
-        (F.coalesce(F.size(F.json_object_keys(payload_text)), F.lit(0)) == 0)
-        .alias("payload_empty"),
+        (~filled).alias("payload_empty"),
     )
     reason = (
         F.when(~F.col("_readable"), F.lit(REASON_UNPARSEABLE))
