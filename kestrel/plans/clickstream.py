@@ -36,6 +36,11 @@ def click_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.reject_counts(click_rejects(spark, data_dir))
 
 
+def quarantine_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected click line with its reason and position, as it was received."""
+    return click_rejects(spark, data_dir).select("reason", "log_file", "line_no", "line").distinct()
+
+
 def clean_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity records of the typed events, one or more per event."""
     return routing.clean_click_events(_events(spark, data_dir))
@@ -120,6 +125,18 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.segment_counts(segmented_activity(spark, data_dir))
 
 
+def segment_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments by their number of activity rows, in buckets that double, and the
+    size that ``session_snapshots`` gives them."""
+    rows = segmented_activity(spark, data_dir).groupBy("user", "segment").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("kind") != "close").alias("s"))
+    low = F.expr("shiftleft(1L, length(bin(n)) - 1)")
+    return rows.groupBy(low.alias("min_rows")).agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("n").alias("activity_rows"), F.sum("s").alias("snapshots"),
+        F.sum(F.expr("s * (s + 1) div 2")).alias("covered_rows")).select(
+        "min_rows", (F.col("min_rows") * 2 - 1).alias("max_rows"), "segments", "activity_rows", "snapshots", "covered_rows")
+
+
 def playback_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback events with a position, six playback types merged."""
     return routing.playback_events(_events(

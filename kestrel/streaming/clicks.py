@@ -6,11 +6,9 @@ Exactly-once results on plain Parquet, without a table format:
   anti-join reads only the keys of the event-table partitions the batch
   touches (partition pruning by landing day), so a replayed batch after a
   restart adds nothing and a file that lands twice is stored once.
-- Session state lives in an event store bucketed by a hash of the user. A
-  batch re-sessionizes only the users it touched (a late line can split,
-  join or renumber that user's segments) and writes those users' profiles
-  whole, as a part named by the batch. Readers take each user's newest
-  version; parts are merged from time to time.
+- Session state lives in pieces, one per user, day and segment. A batch reworks
+  only the days of the users that it has lines of; a late line can split or
+  renumber later segments, which is settled when the pieces are read.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +24,6 @@ from kestrel.operators import routing, sessions
 from kestrel.plans.clickstream import summary_lines
 from kestrel.session import as_text_table, is_text_folder, number_lines, path_exists, scratch_path, table, text_blocks
 from kestrel.sources import click_log as clicks
-from kestrel.streaming.parts import read_parts, write_part
 
 CLICK_LOG_SCHEMA = T.StructType([
     T.StructField("log_file", T.StringType()),
@@ -35,7 +32,6 @@ CLICK_LOG_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 KEYS = ["log_file", "line_no"]
-USER_BUCKETS = 64
 
 
 def landing_day(log_file: F.Column) -> F.Column:
@@ -44,10 +40,6 @@ def landing_day(log_file: F.Column) -> F.Column:
     return F.when(day == "", F.lit("unknown")).otherwise(day)
 
 
-def user_bucket(user: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
-
-
 def read_click_stream(spark: SparkSession, source: str, text: bool = False) -> DataFrame:
     """A stream of new click log files: Parquet, or plain text with ``text``."""
     return text_blocks(spark.readStream, spark, source) if text else read_stream(spark, source, CLICK_LOG_SCHEMA)
@@ -147,70 +139,111 @@ def stream_click_ingest(spark: SparkSession, data_dir: str, state_dir: str | Non
 
 
 class SessionStore:
-    """Event store bucketed by user plus the profiles that each batch changed.
+    """Activity rows by day, and session pieces: what each user did in a segment on one day.
 
-    ``apply(lines, label)`` adds the new lines of one batch and writes the profiles
-    of its users under ``label``; ``profiles()`` reads the current ones of all users.
+    A new line, late or not, can only change the pieces of its user's day. So a batch
+    reads the days that it has lines of, works out the pieces of its own users there,
+    and writes them under its label. Segments that cross midnight are put together,
+    and all are numbered, when ``profiles()`` reads the newest pieces.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS,
-                 rows_per_bucket: int = sessions.DEFAULT_ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = sessions.DEFAULT_ROWS_PER_BUCKET):
         self.spark = spark
         self.events = os.path.join(root, "events")
-        self.versions = os.path.join(root, "profiles")
-        self.buckets = buckets
+        self.pieces = os.path.join(root, "pieces")
         self.rows_per_bucket = rows_per_bucket
 
     def profiles(self) -> DataFrame:
-        return _newest_versions(read_parts(self.spark, self.versions, _profile_ddl())).select(
-            *sessions.PROFILE_COLUMNS)
+        if not path_exists(self.spark, self.pieces):
+            return join_pieces(self.spark.createDataFrame([], PIECE_SCHEMA))
+        return join_pieces(self.spark.read.schema(PIECE_SCHEMA).parquet(self.pieces))
 
     def apply(self, lines: DataFrame, label: str) -> None:
-        """Add one batch of raw click lines and write its users' profiles.
-
-        The store keeps routed activity rows, so a batch parses only its own
-        lines; re-sessionizing reads stored activity of the touched users.
-        """
+        """Add one batch of raw click lines. Labels grow; a batch that is run again replaces its pieces."""
         events = clicks.accepted(clicks.parse_lines(lines.dropDuplicates(KEYS)))
         # Derived from the batch alone, so recomputing an evicted block is safe.
-        activity = routing.clean_click_events(events).withColumn(
-            "user_bucket", user_bucket(F.col("user"), self.buckets)).persist()
+        activity = routing.clean_click_events(events).withColumn("day", _day(F.col("ts"))).persist()
         try:
             self._apply(activity, label)
         finally:
             activity.unpersist()
 
     def _apply(self, activity: DataFrame, label: str) -> None:
-        spark = self.spark
-        # Users of every line in the batch, stored before or not, so a batch
-        # re-run after a failure re-sessionizes the same users.
-        touched = activity.select("user", "user_bucket").distinct()
-        buckets = [r[0] for r in touched.select("user_bucket").distinct().collect()]
-        # Used by the append alone, so it is never recomputed after it.
-        new = _new_rows(spark, activity, self.events, "user_bucket", keys=[*KEYS, "sub"],
-                        touched=buckets)
-        (new.hint("rebalance", "user_bucket").write.mode("append")
-         .partitionBy("user_bucket").parquet(self.events))
-        stored = (spark.read.schema(activity.schema).parquet(self.events)
-                  .filter(F.col("user_bucket").isin(buckets))
-                  .join(touched, ["user", "user_bucket"], "left_semi")
-                  .select(*routing.ACTIVITY_COLUMNS))
-        fresh = sessions.build_session_profiles(stored, self.rows_per_bucket)
-        write_part(fresh.withColumn("version", F.lit(label)), self.versions, _profile_ddl(), label,
-                   _newest_versions)
-
-
-def _newest_versions(profiles: DataFrame) -> DataFrame:
-    """Each user's profiles as the last batch with that user wrote them."""
-    newest = profiles.groupBy("user").agg(F.max("version").alias("version"))
-    return profiles.join(newest, ["user", "version"], "left_semi")
-
-
-def _profile_ddl() -> str:
-    review = "map<string,struct<rating:string,length:string>>"
-    lists = ", ".join(f"{k} array<string>" for k in [*sessions.LIST_KINDS, "actions"])
-    return (f"user string, segment bigint, session string, start bigint, end bigint, kid boolean, "
-           f"{lists}, played map<string,string>, rated map<string,string>, reviewed {review}, version string")
+        # Users of every line in the batch, stored before or not, so a batch that
+        # is run again after a failure works out the same pieces.
+        touched = activity.select("user", "day").distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        new = _new_rows(self.spark, activity, self.events, "day", keys=[*KEYS, "sub"], touched=days)
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.events)
+        stored = (self.spark.read.schema(activity.schema).parquet(self.events)
+                  .filter(F.col("day").isin(days)).join(touched, ["user", "day"], "left_semi"))
+        session_pieces(stored, self.rows_per_bucket).write.mode("overwrite").parquet(
+            os.path.join(self.pieces, f"version={label}"))
+
+
+def _day(ts: F.Column) -> F.Column:
+    """Whole days since 1970."""
+    return F.floor(ts / 86_400).cast("int")
+
+
+_LISTS = [*sessions.LIST_KINDS, "actions"]
+_MAPS = {"played": "string", "rated": "string", "reviewed": "struct<rating:string,length:string>"}
+PIECE_SCHEMA = ", ".join([
+    "user string, day int, piece bigint, opens boolean, last_active bigint, session string, start bigint, kid boolean",
+    *[f"{name} array<string>" for name in _LISTS], *[f"{name} map<string,{kind}>" for name, kind in _MAPS.items()],
+    "version string"])
+
+
+def session_pieces(activity: DataFrame, rows_per_bucket: int = sessions.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Profiles of activity rows per user, ``day`` and ``piece``, as if each day stood alone.
+
+    ``opens`` tells that a piece starts a segment whatever came before, ``last_active``
+    is the time of its last row that doesn't close the segment.
+    """
+    # A user's day is sessionized like a user.
+    by_day = activity.withColumn("user", F.concat(F.col("day").cast("string"), F.lit(" "), F.col("user")))
+    segmented = sessions.assign_segments(by_day, rows_per_bucket)
+    edges = segmented.groupBy("user", "segment").agg(
+        F.min_by(F.col("kind") == "open", sessions.order_key()).alias("opens"),
+        F.max(F.when(F.col("kind") != "close", F.col("ts"))).alias("last_active"))
+    both = sessions.session_profiles(segmented).join(edges, ["user", "segment"])
+    return both.select(
+        F.expr("substring(user, instr(user, ' ') + 1)").alias("user"), F.substring_index("user", " ", 1).cast("int").alias("day"),
+        F.col("segment").alias("piece"), "opens", "last_active", "session", "start", "kid", *_LISTS, *_MAPS)
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Session profiles from the newest pieces of each user's days.
+
+    A piece goes on with the segment before it if it has the same session id and
+    doesn't open one. Everything happens within one shuffle by user.
+    """
+    newest = F.max("version").over(Window.partitionBy("user", "day"))
+    pieces = pieces.repartition("user").withColumn("_newest", newest).filter(F.col("version") == F.col("_newest"))
+    in_time = Window.partitionBy("user").orderBy("day", "piece")
+    starts = F.col("opens") | F.coalesce(F.lag("session").over(in_time) != F.col("session"), F.lit(True))
+    numbered = pieces.withColumn("_starts", starts.cast("bigint")).withColumn(
+        "segment", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    fields = ["day", "piece", "session", "start", "last_active", "kid", *_LISTS]
+    # Maps can't be compared, so they are sorted in with their piece as entries.
+    entries = [F.map_entries(name).alias(name) for name in _MAPS]
+    joined = numbered.groupBy("user", "segment").agg(F.sort_array(F.collect_list(F.struct(*fields, *entries))).alias("_parts"))
+    parts = F.col("_parts")
+
+    def last_values(name: str) -> F.Column:
+        """The parts' entries as one map, in which later parts win."""
+        def add(known, part):
+            kept = F.filter(known, lambda old: ~F.exists(part[name], lambda new: new["key"] == old["key"]))
+            return F.concat(kept, part[name])
+
+        rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+        return F.map_from_entries(F.aggregate(rest, parts[0][name], add)).alias(name)
+
+    return joined.select(
+        "user", "segment", parts[0]["session"].alias("session"), parts[0]["start"].alias("start"),
+        F.coalesce(F.array_max(parts["last_active"]), parts[0]["start"]).alias("end"),
+        F.element_at(F.concat(F.array(F.lit(None).cast("boolean")), F.array_compact(parts["kid"])), -1).alias("kid"),
+        *[F.flatten(parts[name]).alias(name) for name in _LISTS], *map(last_values, _MAPS)).select(*sessions.PROFILE_COLUMNS)
 
 
 def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None,

@@ -181,49 +181,45 @@ def live_log_console(spark: SparkSession, data_dir: str, width: int = 10, rows:
 # --- sliding-window counts --------------------------------------------------
 
 
-COUNTS_SCHEMA = "_s bigint, lines bigint, nonempty_lines bigint, error_lines bigint"
+def _keep_current(result: DataFrame, state_dir: str, trigger: dict | None):
+    """Start a stream that keeps ``<state_dir>/current`` equal to the whole result of an aggregation.
 
+    The sums lie in Spark's state store, so a batch reads only its own rows, and rows
+    count however late they arrive. A batch that is run again replaces its own output.
+    """
+    current = os.path.join(state_dir, "current")
+    return (result.writeStream.outputMode("complete")
+            .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(current))
+            .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("_s").agg(*[
-        F.sum(c).alias(c) for c in ["lines", "nonempty_lines", "error_lines"]])
 
+def _current(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(os.path.join(state_dir, "current"))
 
-def _window_counts(stamped: DataFrame, width: int) -> DataFrame:
-    rows = stamped.select(F.explode(sliding_windows(F.col("createdAt"), width)).alias("_s"),
-                          "text")
-    return rows.groupBy("_s").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("text") != "").alias("nonempty_lines"),
-        F.count_if(F.col("text").contains("error")).alias("error_lines"))
 
-
-def count_batch(batch: DataFrame, batch_id: int, partials: str, width: int) -> None:
-    """Store one micro-batch's window counts; a repeated batch replaces its own."""
-    write_part(_window_counts(stamp(batch), width), partials, COUNTS_SCHEMA, f"{batch_id:012d}", _summed)
+COUNTS_SCHEMA = "_s bigint, lines bigint, nonempty_lines bigint, error_lines bigint"
 
 
 def start_window_counts(spark: SparkSession, source: str, state_dir: str, width: int = 10,
                         trigger: dict | None = None):
-    """Stream per-batch window counts into ``<state_dir>/partials``.
+    """Count the feed's lines per sliding window as they arrive.
 
-    Counts are additive, so each batch stores its own partial counts and
-    readers sum them: every row counts however late it arrives, and the
-    stream keeps no per-window state that would grow with time.
+    The state has one small row per second that any line falls into.
     """
-    partials = os.path.join(state_dir, "partials")
-    stream = read_stream(spark, source, FEED_SCHEMA)
-    return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: count_batch(df, batch_id, partials, width))
-            .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    stamped = stamp(read_stream(spark, source, FEED_SCHEMA))
+    rows = stamped.select(F.explode(sliding_windows(F.col("createdAt"), width)).alias("_s"), "text")
+    counts = rows.groupBy("_s").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("text") != "").alias("nonempty_lines"),
+        F.count_if(F.col("text").contains("error")).alias("error_lines"))
+    return _keep_current(counts, state_dir, trigger)
 
 
 def read_window_counts(spark: SparkSession, state_dir: str, width: int = 10) -> DataFrame:
-    out = _summed(read_parts(spark, os.path.join(state_dir, "partials"), COUNTS_SCHEMA))
-    return out.select(F.timestamp_seconds("_s").alias("window_start"),
-                      F.timestamp_seconds(F.col("_s") + width).alias("window_end"),
-                      "lines", "nonempty_lines", "error_lines")
+    return _current(spark, state_dir, COUNTS_SCHEMA).select(
+        F.timestamp_seconds("_s").alias("window_start"), F.timestamp_seconds(F.col("_s") + width).alias("window_end"),
+        "lines", "nonempty_lines", "error_lines")
 
 
 def message_rate_per_window(spark: SparkSession, data_dir: str, width: int = 10,
@@ -236,6 +232,52 @@ def message_rate_per_window(spark: SparkSession, data_dir: str, width: int = 10,
     return read_window_counts(spark, state_dir, width)
 
 
+# --- incidents --------------------------------------------------------------
+
+
+PIECES_SCHEMA = "hour bigint, started bigint, ended bigint, error_lines bigint"
+
+
+def start_error_incidents(spark: SparkSession, source: str, state_dir: str, gap: int = 10,
+                          trigger: dict | None = None):
+    """Group the feed's error lines into incidents as they arrive, by session windows.
+
+    Windows are kept per hour, so that the state spreads over tasks; incidents that
+    cross an hour are joined when they are read. A late line extends or joins windows.
+    """
+    stamped = stamp(read_stream(spark, source, FEED_SCHEMA)).filter(F.col("text").contains("error"))
+    # Stamps are whole seconds, so lines exactly ``gap`` apart stay apart.
+    window = F.session_window(F.timestamp_seconds("createdAt"), f"{gap * 1000 - 1} milliseconds")
+    pieces = stamped.groupBy(_hour(F.col("createdAt")).alias("hour"), window).agg(
+        F.min("createdAt").alias("started"), F.max("createdAt").alias("ended"), F.count(F.lit(1)).alias("error_lines"))
+    return _keep_current(pieces.select("hour", "started", "ended", "error_lines"), state_dir, trigger)
+
+
+def join_incidents(pieces: DataFrame, gap: int = 10) -> DataFrame:
+    """Incidents from pieces that each lie within an hour.
+
+    Only pieces near the hour's ends can go on in another hour. They are the only ones
+    that are put in one order, at most two per hour unless ``gap`` is very long.
+    """
+    at_end = (F.col("started") - F.col("hour") * 3600 < gap) | ((F.col("hour") + 1) * 3600 - F.col("ended") <= gap)
+    in_time = Window.orderBy("started")
+    new = F.coalesce(F.col("started") - F.lag("ended").over(in_time) >= gap, F.lit(True)).cast("int")
+    chained = pieces.filter(at_end).withColumn("_new", new).withColumn("_incident", F.sum("_new").over(
+        in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    joined = chained.groupBy("_incident").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("error_lines").alias("error_lines"))
+    return pieces.filter(~at_end).drop("hour").unionByName(joined.drop("_incident")).select(
+        F.timestamp_seconds("started").alias("started_at"), F.timestamp_seconds("ended").alias("ended_at"), "error_lines")
+
+
+def stream_error_incidents(spark: SparkSession, data_dir: str, gap: int = 10, state_dir: str | None = None) -> DataFrame:
+    """Bursts of error lines, less than ``gap`` seconds from line to line, of the whole feed."""
+    state_dir = state_dir or scratch_path(spark, "incidents")
+    start_error_incidents(spark, os.path.join(data_dir, "message_feed.parquet"), state_dir, gap,
+                          trigger={"availableNow": True}).awaitTermination()
+    return join_incidents(_current(spark, state_dir, PIECES_SCHEMA), gap)
+
+
 # --- feed health ------------------------------------------------------------
 
 

@@ -32,7 +32,7 @@ def test_ingest_goes_on_after_any_first_batch(spark, tmp_out, first):
 
 @pytest.mark.parametrize("first", [["junk"], []])
 def test_profiles_go_on_after_a_batch_without_events(spark, tmp_out, first):
-    store = clicks.SessionStore(spark, tmp_out, buckets=4)
+    store = clicks.SessionStore(spark, tmp_out)
     store.apply(lines(spark, *first), "a")
     store.apply(lines(spark, GOOD, start=10), "b")
     assert [r["played"] for r in store.profiles().collect()] == [{"9": "3"}]

@@ -161,3 +161,29 @@ def test_console_windows_hold_first_ten_lines(spark):
     start = base.replace(tzinfo=None)
     assert sorted(per_window[start]) == list(range(1, 11))
     assert sorted(per_window[start + dt.timedelta(seconds=3)]) == [26]
+
+
+def test_a_batch_reads_and_writes_only_its_own_days(spark, tmp_out):
+    # Made-up lines: a session across midnight, a controls event, and a late line that splits a segment.
+    line = '{"user": %d, "session_id": "%s", "createdAt": "2013-05-%sZ", "type": %s}'
+    play = '"Play", "payload": {"itemId": "%s", "marker": %d}'
+    controls = '"Account", "payload": {"subAction": "parentalControls", "new": "kid"}'
+    batches = [
+        [(1, "a", "01T23:00:00", play % ("m", 1)), (2, "x", "01T10:00:00", '"Login"')],
+        [(1, "a", "02T01:00:00", play % ("m", 2)), (1, "a", "02T02:00:00", play % ("n", 3)), (1, "b", "02T03:00:00", '"Login"')],
+        [(1, "b", "03T00:00:00", controls), (1, "b", "03T05:00:00", '"Logout"')],
+        [(1, "c", "02T01:30:00", '"Login"')],
+    ]
+    store, seen = streams.SessionStore(spark, tmp_out), []
+    for number, batch in enumerate(batches):
+        rows = [(f"f{number}", i, dt.datetime(2013, 5, 9), line % row) for i, row in enumerate(batch)]
+        seen += rows
+        for _ in range(1 + (number == 2)):  # a batch that is run again changes nothing
+            store.apply(spark.createDataFrame(rows, streams.CLICK_LOG_SCHEMA), f"{number:03}")
+        whole = routing.clean_click_events(clicks.accepted(clicks.parse_lines(
+            spark.createDataFrame(seen, streams.CLICK_LOG_SCHEMA))))
+        key = lambda r: (r.user, r.segment)
+        assert sorted(store.profiles().collect(), key=key) == sorted(
+            sessions.build_session_profiles(whole).collect(), key=key)
+    written = spark.read.schema(streams.PIECE_SCHEMA).parquet(store.pieces).filter("version = '003'").collect()
+    assert {(r.user, dt.date(1970, 1, 1) + dt.timedelta(r.day)) for r in written} == {("1", dt.date(2013, 5, 2))}
