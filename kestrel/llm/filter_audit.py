@@ -25,8 +25,9 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import saved
@@ -39,9 +40,10 @@ MOST_CAPITALS_PERCENT = 10
 SYMBOLS = "#$%&*|"
 #: Text of a shard in bytes; a longer text has a shard of its own.
 SHARD_BYTES = 8_000_000
-#: Ranges of numbers in the dictionary, at least, and about how many words share one.
-LEAST_RANGES = 512
+#: Ranges of the dictionary, at least, and about how many of the shards' words each holds.
+LEAST_RANGES = 64
 RANGE_WORDS = 500_000
+WORD_BYTES = 10
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -49,19 +51,27 @@ def _one(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def _shard(number: int, keys: list[pa.Array], rows: list[Counter], words: dict[bytes, int]) -> pa.RecordBatch:
     entries = sum(map(len, rows))
-    terms = np.fromiter((words[w] for row in rows for w in row), "<i8", entries)
+    terms = np.fromiter((words[w] for row in rows for w in row), np.int32, entries)
     counts = np.fromiter((n for row in rows for n in row.values()), "<i4", entries)
-    starts = np.cumsum([0, *map(len, rows)])
+    listed = list(words)
+    # In the order of their hashes, the words of each range of hashes lie together.
+    order = np.argsort(_hashes(listed), kind="stable")
+    place = np.empty(len(listed), "<i4")
+    place[order] = np.arange(len(listed))
     return pa.RecordBatch.from_arrays(
-        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(starts, pa.int64())), pa.array([terms.tobytes()]),
-         pa.array([counts.tobytes()]), _one(pa.array(list(words), pa.binary()).cast(pa.string()))],
+        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(np.cumsum([0, *map(len, rows)]), pa.int64())),
+         pa.array([place[terms].tobytes()]), pa.array([counts.tobytes()]), pa.array([b" ".join([listed[i] for i in order])])],
         ["shard", "keys", "starts", "terms", "counts", "words"])
 
 
 def _local_shards(texts: DataFrame) -> DataFrame:
-    """Shards whose ``terms`` are places in the shard's own list of ``words``."""
+    """Shards whose ``terms`` are places in the shard's own ``words``, which spaces part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -83,18 +93,44 @@ def _local_shards(texts: DataFrame) -> DataFrame:
 
     key = texts.schema["key"].dataType.simpleString()
     return texts.select("key", "text").mapInArrow(
-        count, f"shard long, keys array<{key}>, starts array<long>, terms binary, counts binary, words array<string>")
+        count, f"shard long, keys array<{key}>, starts array<long>, terms binary, counts binary, words binary")
 
 
-def _numbered(words: DataFrame, total: int) -> DataFrame:
-    """``words`` with ``term``, one number for all rows of a word.
+def _by_range(shards: DataFrame) -> DataFrame:
+    """The shards' words, parted into ranges of hashes that hold about ``RANGE_WORDS`` each."""
 
-    Words are dealt to ranges of numbers by a hash and numbered there in order.
-    """
-    ranges = F.lit(max(LEAST_RANGES, total // RANGE_WORDS))
-    place = F.dense_rank().over(Window.partitionBy("range").orderBy("word"))
-    return words.withColumn("range", F.pmod(F.xxhash64("word"), ranges)).withColumn(
-        "term", F.shiftleft("range", 40) + place - 1).drop("range")
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch.column("shard").to_pylist(), batch.column("words").to_pylist()):
+                words = words.split()
+                of = ((_hashes(words) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                found, start = np.unique(of, return_index=True)
+                ends = [*start[1:].tolist(), len(words)]
+                parts = [b" ".join(words[a:b]) for a, b in zip(start.tolist(), ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array([shard] * len(found), pa.int64()), pa.array(parts, pa.binary())],
+                    ["range", "shard", "words"])
+
+    bytes_ = shards.agg(F.sum(F.length("words"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, bytes_ // (WORD_BYTES * RANGE_WORDS))
+    return shards.select("shard", "words").mapInArrow(part, "range long, shard long, words binary")
+
+
+def _numbers(rows: pa.Table) -> dict[bytes, int]:
+    """The numbers of a range's words: their places in order, which no rerun changes."""
+    first = rows.column("range")[0].as_py() << 40
+    return {w: first + i for i, w in enumerate(sorted({w for part in rows.column("words").to_pylist() for w in part.split()}))}
+
+
+def _numbered(rows: pa.Table) -> pa.Table:
+    number = _numbers(rows)
+    terms = [np.array([number[w] for w in part.split()], "<i8").tobytes() for part in rows.column("words").to_pylist()]
+    return pa.table([rows.column("shard"), rows.column("range"), pa.array(terms, pa.binary())], ["shard", "range", "terms"])
+
+
+def _dictionary(rows: pa.Table) -> pa.Table:
+    number = _numbers(rows)
+    return pa.table([pa.array(list(number), pa.binary()).cast(pa.string()), pa.array(list(number.values()), pa.int64())], ["word", "term"])
 
 
 def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,29 +140,23 @@ def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     to stay with a text.
     """
     shards = saved(_local_shards(texts), "word-counts")
-    total = shards.agg(F.sum(F.size("words"))).first()[0] or 0
-    words = _numbered(shards.select("shard", F.posexplode("words").alias("place", "word")), total)
-    numbers = words.groupBy("shard").agg(F.collect_list(F.struct("place", "term")).alias("numbers"))
+    words = _by_range(shards).groupBy("range")
+    numbers = words.applyInArrow(_numbered, "shard long, range long, terms binary").groupBy("shard").agg(
+        F.sort_array(F.collect_list(F.struct("range", "terms")))["terms"].alias("numbers"))
 
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for terms, places, numbers in zip(*(batch.column(c) for c in ("terms", "places", "numbers"))):
-                terms = np.frombuffer(terms.as_py(), "<i8")
-                if len(terms):
-                    known = np.zeros(len(places.values), "<i8")
-                    known[places.values.to_numpy()] = numbers.values.to_numpy()
-                    terms = known[terms]
-                found.append(terms.tobytes())
+            for terms, numbers in zip(batch.column("terms").to_pylist(), batch.column("numbers").to_pylist()):
+                found.append(np.frombuffer(b"".join(numbers or []), "<i8")[np.frombuffer(terms, "<i4")].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, ("keys", "starts")), pa.array(found, pa.binary()), batch.column("counts")],
                 ["keys", "starts", "terms", "counts"])
 
     key = texts.schema["key"].dataType.simpleString()
-    matrix = shards.drop("words").join(numbers, "shard", "left").select(
-        "keys", "starts", "terms", "counts", F.col("numbers.place").alias("places"), F.col("numbers.term").alias("numbers"))
+    matrix = shards.drop("words").join(numbers, "shard", "left").select("keys", "starts", "terms", "counts", "numbers")
     return (matrix.mapInArrow(exchange, f"keys array<{key}>, starts array<long>, terms binary, counts binary"),
-            words.select("word", "term").distinct())
+            words.applyInArrow(_dictionary, "word string, term long"))
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
@@ -148,8 +178,7 @@ def row_totals(matrix: DataFrame) -> DataFrame:
 def failed_filters(docs: DataFrame) -> DataFrame:
     """doc_id, part, digest of the text, and ``fails``: which of the filters A to D each text fails."""
     text = F.coalesce("text", F.lit(""))
-    # One match per capital, however far apart they are.
-    capitals = F.regexp_count(text, F.lit("[^A-Z]*+[A-Z]")) * 100 > F.length(text) * MOST_CAPITALS_PERCENT
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", "")) * 100 > F.length(text) * MOST_CAPITALS_PERCENT
     symbol = reduce(Column.__or__, [text.contains(c) for c in SYMBOLS])
     found = F.concat(F.when(capitals, "C").otherwise(""), F.when(symbol, "D").otherwise(""))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
