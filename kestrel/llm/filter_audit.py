@@ -17,7 +17,6 @@ Null and empty languages are one part. No rows give no parts.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import permutations
@@ -55,18 +54,24 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _shard(number: int, keys: list[pa.Array], rows: list[Counter], words: dict[bytes, int]) -> pa.RecordBatch:
-    entries = sum(map(len, rows))
-    terms = np.fromiter((words[w] for row in rows for w in row), np.int32, entries)
-    counts = np.fromiter((n for row in rows for n in row.values()), "<i4", entries)
+class _Places(dict):
+    """Numbers words from 0 when they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
+def _shard(number: int, keys: list[pa.Array], rows: list[tuple[np.ndarray, np.ndarray]], words: _Places) -> pa.RecordBatch:
+    terms, counts = (np.concatenate(part) for part in zip(*rows))
     listed = list(words)
     # In the order of their hashes, the words of each range of hashes lie together.
     order = np.argsort(_hashes(listed), kind="stable")
     place = np.empty(len(listed), "<i4")
     place[order] = np.arange(len(listed))
     return pa.RecordBatch.from_arrays(
-        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(np.cumsum([0, *map(len, rows)]), pa.int64())),
-         pa.array([place[terms].tobytes()]), pa.array([counts.tobytes()]), pa.array([b" ".join([listed[i] for i in order])])],
+        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(np.cumsum([0, *(len(t) for t, _ in rows)]), pa.int64())),
+         pa.array([place[terms].tobytes()]), pa.array([counts.astype("<i4").tobytes()]), pa.array([b" ".join([listed[i] for i in order])])],
         ["shard", "keys", "starts", "terms", "counts", "words"])
 
 
@@ -75,18 +80,15 @@ def _local_shards(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, rows, words, held = [], [], {}, 0
+        keys, rows, words, held = [], [], _Places(), 0
         for batch in batches:
             for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
                 text = text or b""
                 if rows and held + len(text) > SHARD_BYTES:
                     yield _shard(number, keys, rows, words)
-                    number, keys, rows, words, held = number + 1, [], [], {}, 0
-                row = Counter(text.split())
-                for word in row:
-                    words.setdefault(word, len(words))
+                    number, keys, rows, words, held = number + 1, [], [], _Places(), 0
                 keys.append(batch.column("key").slice(at, 1))
-                rows.append(row)
+                rows.append(np.unique(np.array([*map(words.__getitem__, text.split())], np.int32), return_counts=True))
                 held += len(text)
         if rows:
             yield _shard(number, keys, rows, words)
