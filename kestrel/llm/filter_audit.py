@@ -24,6 +24,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ LEAST_WORDS = 100
 LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
 SYMBOLS = "#$%&*|"
-#: Text of a shard in bytes; a longer text has a shard of its own.
+#: Text of a shard in bytes, besides its last text.
 SHARD_BYTES = 8_000_000
 #: Ranges of the dictionary, at least, and about how many of the shards' words each holds.
 LEAST_RANGES = 64
@@ -54,24 +55,24 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-class _Places(dict):
-    """Numbers words from 0 when they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
-
-
-def _shard(number: int, keys: list[pa.Array], rows: list[tuple[np.ndarray, np.ndarray]], words: _Places) -> pa.RecordBatch:
-    terms, counts = (np.concatenate(part) for part in zip(*rows))
-    listed = list(words)
+def _shard(number: int, keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    split = pc.ascii_split_whitespace(texts)
+    row = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
+    words = split.flatten()
+    some = pc.greater(pc.binary_length(words), 0)
+    coded = words.filter(some).dictionary_encode()
+    listed = coded.dictionary.cast(pa.binary()).to_pylist()
     # In the order of their hashes, the words of each range of hashes lie together.
     order = np.argsort(_hashes(listed), kind="stable")
-    place = np.empty(len(listed), "<i4")
+    place = np.empty(len(listed), np.int64)
     place[order] = np.arange(len(listed))
+    entries, counts = np.unique(row[some.to_numpy(zero_copy_only=False)] * len(listed) + place[coded.indices.to_numpy()],
+                                return_counts=True)
+    starts = np.searchsorted(entries, np.arange(len(texts) + 1) * len(listed))
+    terms = (entries % max(1, len(listed))).astype("<i4")
     return pa.RecordBatch.from_arrays(
-        [pa.array([number]), _one(pa.concat_arrays(keys)), _one(pa.array(np.cumsum([0, *(len(t) for t, _ in rows)]), pa.int64())),
-         pa.array([place[terms].tobytes()]), pa.array([counts.astype("<i4").tobytes()]), pa.array([b" ".join([listed[i] for i in order])])],
+        [pa.array([number]), _one(keys), _one(pa.array(starts, pa.int64())), pa.array([terms.tobytes()]),
+         pa.array([counts.astype("<i4").tobytes()]), pa.array([b" ".join([listed[i] for i in order])])],
         ["shard", "keys", "starts", "terms", "counts", "words"])
 
 
@@ -80,18 +81,13 @@ def _local_shards(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, rows, words, held = [], [], _Places(), 0
         for batch in batches:
-            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                text = text or b""
-                if rows and held + len(text) > SHARD_BYTES:
-                    yield _shard(number, keys, rows, words)
-                    number, keys, rows, words, held = number + 1, [], [], _Places(), 0
-                keys.append(batch.column("key").slice(at, 1))
-                rows.append(np.unique(np.array([*map(words.__getitem__, text.split())], np.int32), return_counts=True))
-                held += len(text)
-        if rows:
-            yield _shard(number, keys, rows, words)
+            text = batch.column("text").fill_null("")
+            cut = np.cumsum(pc.binary_length(text).to_numpy(), dtype=np.int64) // SHARD_BYTES
+            starts = [0, *(np.flatnonzero(np.diff(cut)) + 1).tolist()] if len(text) else []
+            for start, end in zip(starts, [*starts[1:], len(text)]):
+                yield _shard(number, batch.column("key").slice(start, end - start), text.slice(start, end - start))
+                number += 1
 
     key = texts.schema["key"].dataType.simpleString()
     return texts.select("key", "text").mapInArrow(
@@ -138,7 +134,7 @@ def _dictionary(rows: pa.Table) -> pa.Table:
 def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The document-term matrix of ``texts`` (key, text), and its dictionary (word, term).
 
-    Shards hold keys, starts, terms and counts. ``key`` may be a struct of all that is
+    Shards hold keys, starts, terms, counts and each row's sum. ``key`` may be a struct of all that is
     to stay with a text.
     """
     shards = saved(_local_shards(texts), "word-counts")
@@ -148,33 +144,27 @@ def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for terms, numbers in zip(batch.column("terms").to_pylist(), batch.column("numbers").to_pylist()):
-                found.append(np.frombuffer(b"".join(numbers or []), "<i8")[np.frombuffer(terms, "<i4")].tobytes())
+            found, sums = [], []
+            for starts, terms, counts, numbers in zip(*map(batch.column, ("starts", "terms", "counts", "numbers"))):
+                number = np.frombuffer(b"".join(numbers.as_py() or []), "<i8")
+                found.append(number[np.frombuffer(terms.as_py(), "<i4")].tobytes())
+                total = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), "<i4"), dtype=np.int64)])
+                sums.append(np.diff(total[starts.values.to_numpy()]))
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ("keys", "starts")), pa.array(found, pa.binary()), batch.column("counts")],
-                ["keys", "starts", "terms", "counts"])
+                [*map(batch.column, ("keys", "starts")), pa.array(found, pa.binary()), batch.column("counts"),
+                 pa.array(sums, pa.list_(pa.int64()))], ["keys", "starts", "terms", "counts", "sums"])
 
     key = texts.schema["key"].dataType.simpleString()
     matrix = shards.drop("words").join(numbers, "shard", "left").select("keys", "starts", "terms", "counts", "numbers")
-    return (matrix.mapInArrow(exchange, f"keys array<{key}>, starts array<long>, terms binary, counts binary"),
+    return (matrix.mapInArrow(exchange, f"keys array<{key}>, starts array<long>, terms binary, counts binary, sums array<long>"),
             words.applyInArrow(_dictionary, "word string, term long"))
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """key, words (the sum of its row) and distinct_words (the row's entries) of every text."""
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, starts, counts in zip(*(batch.column(c) for c in ("keys", "starts", "counts"))):
-                starts = starts.values.to_numpy()
-                sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), "<i4"), dtype=np.int64)])[starts]
-                yield pa.RecordBatch.from_arrays(
-                    [keys.values, pa.array(np.diff(sums), pa.int64()), pa.array(np.diff(starts), pa.int64())],
-                    ["key", "words", "distinct_words"])
-
-    key = matrix.schema["keys"].dataType.elementType.simpleString()
-    return matrix.select("keys", "starts", "counts").mapInArrow(total, f"key {key}, words long, distinct_words long")
+    return matrix.select(F.inline(F.transform("keys", lambda key, at: F.struct(
+        key.alias("key"), F.get("sums", at).alias("words"),
+        (F.get("starts", at + 1) - F.get("starts", at)).alias("distinct_words")))))
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
