@@ -11,7 +11,7 @@ from kestrel.llm import filter_audit as audit
 WORDS = " ".join(f"w{i}" for i in range(120))
 ROWS = [
     (5, WORDS, "en"), (3, WORDS, "en"), (9, WORDS, None), (1, None, ""), (2, "", "de"), (4, "A B #", "de"),
-    (6, "same " * 150, "en"), (7, "same " * 150 + "$", "en"), (8, "\x1f  two", "en"), (10, "CAPS " * 99 + "caps", "de"),
+    (6, "same " * 150, "en"), (7, "same " * 150 + "$", "en"), (8, " \x1f \x0b\x0ctwo\x1ctwo two\r", "en"), (10, "CAPS " * 99 + "caps", "de"),
     (11, f"{WORDS}\n{WORDS}", "en"), (12, "x" * 50_000, "de"), (13, "É é\tÉ", "de"), (None, "A B #", "de"),
 ]
 LABELS = [(3, 1, 0), (5, 1, 1), (5, 0, None), (6, 0, 1), (9, None, 1), (None, 1, 1), (77, 1, 1), (4, 1, None)]
