@@ -8,9 +8,10 @@ models were built on.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The holiday list of the delay job, 2007 and 2008, kept exactly as published
@@ -60,6 +61,39 @@ def period_days(d: Column, holidays: list[str] | None = None) -> Column:
     return F.least(F.lit(CAP), *[F.abs(_period_days(parts, h)) for h in hs]).cast("int")
 
 
+def _calendar_years(holidays: list[str]) -> tuple[int, int, dict[str, int]]:
+    """First and last holiday year, and a common and a leap year on either side of them."""
+    years = [int(h[:4]) for h in holidays]
+    first, last = min(years), max(years)
+    sides = {"before": range(first - 1, first - 10, -1), "after": range(last + 1, last + 10)}
+    return first, last, {f"{side}_{kind}": next(y for y in span if calendar.isleap(y) == (kind == "leap"))
+                         for side, span in sides.items() for kind in ("common", "leap")}
+
+
+def calendar_date(d: Column, holidays: list[str] | None = None) -> Column:
+    """The day of ``holiday_calendar`` whose period days are those of ``d``.
+
+    In years without holidays only the lengths of months matter, and whether the
+    holidays are past or to come. So one common and one leap year stand for all others.
+    """
+    first, last, stand_in = _calendar_years(holidays or DEFAULT_HOLIDAYS)
+    y = F.year(d)
+    leap = (y % 4 == 0) & ((y % 100 != 0) | (y % 400 == 0))
+    year = (F.when(y < first, F.when(leap, stand_in["before_leap"]).otherwise(stand_in["before_common"]))
+            .otherwise(F.when(leap, stand_in["after_leap"]).otherwise(stand_in["after_common"])))
+    return F.when(y.between(first, last), d).otherwise(F.make_date(year, F.month(d), F.dayofmonth(d)))
+
+
+def holiday_calendar(spark: SparkSession, holidays: list[str] | None = None) -> DataFrame:
+    """``_calendar_date, period_days`` for every day that ``calendar_date`` returns."""
+    _, _, stand_in = _calendar_years(holidays or DEFAULT_HOLIDAYS)
+    first, last = dt.date(min(stand_in.values()), 1, 1), dt.date(max(stand_in.values()), 12, 31)
+    epoch = dt.date(1970, 1, 1)
+    days = spark.range((first - epoch).days, (last - epoch).days + 1, numPartitions=1)
+    dates = days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("_calendar_date"))
+    return dates.select("_calendar_date", period_days(F.col("_calendar_date"), holidays).alias("period_days"))
+
+
 def true_days(d: Column, holidays: list[str] | None = None) -> Column:
     """Smallest |d − h| in days to any holiday, capped at 3000."""
     hs = [dt.date.fromisoformat(h) for h in (holidays or DEFAULT_HOLIDAYS)]

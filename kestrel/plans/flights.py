@@ -2,18 +2,18 @@
 
 Train on 2007, test on 2008. The feature table is a narrow stage over the
 scan (positional split, integer checks, each field parsed once) joined to a
-per-date holiday-distance lookup, so the holiday rule runs once per calendar
-day rather than once per flight. Each job that fits models writes the feature
+holiday calendar, so the holiday rule runs once per calendar day rather than
+once per flight. Each job that fits models writes the feature
 table to the checkpoint folder once and reads it for scaling, fitting and
 scoring.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.holidays import period_days, true_days
+from kestrel.functions.holidays import calendar_date, holiday_calendar, period_days, true_days
 from kestrel.functions.text import is_integer, valid_date
 from kestrel.operators import linear, metrics
 from kestrel.operators.tree import fit_tree, tree_predictions, tree_summary
@@ -33,18 +33,22 @@ def parse_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_flight_lines(table(spark, data_dir, "flight_lines"))
 
 
+def _typed(parsed: DataFrame, fields: list[str], others: list[str]) -> DataFrame:
+    """Integer ``fields`` as numbers (``_month``, null if unreadable) and the flight's date."""
+    typed = parsed.select(
+        "src_file", "line_no", *others,
+        *[F.when(is_integer(F.col(c)), F.col(c).try_cast("bigint")).alias(f"_{c}") for c in fields])
+    return typed.withColumn(
+        "flight_date", valid_date(F.col("_year"), F.col("_month"), F.col("_day_of_month")))
+
+
 def _outcomes(parsed: DataFrame, origin: str | None) -> DataFrame:
     """Feature-table outcome per parsed line and the typed fields.
 
     Each field is parsed once into its own column; the checks below refer to
     those columns, so no parse expression is repeated in the plan.
     """
-    typed = parsed.select(
-        "src_file", "line_no", "origin", "cancelled",
-        *[F.when(is_integer(F.col(c)), F.col(c).try_cast("bigint")).alias(f"_{c}")
-          for c in INT_FIELDS])
-    typed = typed.withColumn(
-        "flight_date", valid_date(F.col("_year"), F.col("_month"), F.col("_day_of_month")))
+    typed = _typed(parsed, INT_FIELDS, ["origin", "cancelled"])
     ok = F.col("flight_date").isNotNull()
     for c in INT_FIELDS:
         ok = ok & F.col(f"_{c}").isNotNull()
@@ -55,22 +59,27 @@ def _outcomes(parsed: DataFrame, origin: str | None) -> DataFrame:
     return typed.withColumn("outcome", outcome).drop("cancelled")
 
 
-MAX_BROADCAST_DATES = 200_000
-
-
 def with_holiday_days(rows: DataFrame, date_col: str = "flight_date") -> DataFrame:
     """Attach ``_holiday_days`` (period days to the nearest holiday) by date.
 
-    The distance depends on the date alone, so it is computed once per
-    distinct date and joined back. The lookup has at most one row per calendar
-    day; its row count is checked before it is broadcast, and a larger one
-    falls back to a shuffled join.
+    The lookup is a calendar of a few thousand days that doesn't depend on the rows,
+    so it takes no scan of them, and they may also be a stream.
     """
-    lookup = (rows.select(date_col).distinct()
-              .select(date_col, period_days(F.col(date_col)).alias("_holiday_days")))
-    if lookup.count() <= MAX_BROADCAST_DATES:
-        lookup = F.broadcast(lookup)
-    return rows.join(lookup, date_col, "left")
+    calendar = holiday_calendar(rows.sparkSession).withColumnRenamed("period_days", "_holiday_days")
+    return (rows.withColumn("_calendar_date", calendar_date(F.col(date_col)))
+            .join(F.broadcast(calendar), "_calendar_date", "left").drop("_calendar_date"))
+
+
+def _model_inputs() -> list[Column]:
+    """The six features, from typed fields with ``_holiday_days``."""
+    return [
+        F.col("_month").cast("double").alias("month"),
+        F.col("_day_of_month").cast("double").alias("day_of_month"),
+        F.col("_day_of_week").cast("double").alias("day_of_week"),
+        F.floor(F.col("_crs_dep_time") / 100).cast("double").alias("hour"),
+        F.col("_distance").cast("double").alias("distance"),
+        F.col("_holiday_days").cast("double").alias("holiday_days"),
+    ]
 
 
 def features(parsed: DataFrame, origin: str | None = "ORD", threshold: int = 15) -> DataFrame:
@@ -86,18 +95,23 @@ def features(parsed: DataFrame, origin: str | None = "ORD", threshold: int = 15)
         F.date_format(d, "yyyyMMdd").alias("date_key"),
         F.col("_dep_delay").try_cast("int").alias("dep_delay"),
         (F.col("_dep_delay") >= threshold).cast("double").alias("label"),
-        F.col("_month").cast("double").alias("month"),
-        F.col("_day_of_month").cast("double").alias("day_of_month"),
-        F.col("_day_of_week").cast("double").alias("day_of_week"),
-        F.floor(F.col("_crs_dep_time") / 100).cast("double").alias("hour"),
-        F.col("_distance").cast("double").alias("distance"),
-        F.col("_holiday_days").cast("double").alias("holiday_days"),
+        *_model_inputs(),
     ]
     if origin is None:
         cols.insert(2, "origin")
     return kept.select(*cols)
 
 
+def departing_features(parsed: DataFrame, year: int = TEST_YEAR, origin: str = "ORD") -> DataFrame:
+    """The six features of one airport's flights in a year, from what is known before departure."""
+    known = [c for c in INT_FIELDS if c != "dep_delay"]
+    typed = _typed(parsed.filter(F.col("origin") == origin), known, [])
+    readable = F.col("flight_date").isNotNull() & (F.col("_year") == year)
+    for c in known:
+        readable = readable & F.col(f"_{c}").isNotNull()
+    return with_holiday_days(typed.filter(readable)).select("src_file", "line_no", *_model_inputs())
+
+
 def flight_feature_table(spark: SparkSession, data_dir: str, origin: str = "ORD",
                          threshold: int = 15) -> DataFrame:
     """Labelled delay features of one airport's departures."""
@@ -194,14 +208,17 @@ def delay_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weight_rows(spark, w_svm)
 
 
-def _linear_predictions(scaled: DataFrame, w_lr: list[float], w_svm: list[float],
-                        extra: tuple[str, ...] = ()) -> DataFrame:
+def linear_scores(w_lr: list[float], w_svm: list[float]) -> list[Column]:
+    """Scores and predictions of both linear models for scaled features."""
     p = linear.sigmoid(linear.dot(w_lr, FEATURES))
     margin = linear.dot(w_svm, FEATURES)
-    return scaled.select(
-        "src_file", "line_no", *extra, "label",
-        p.alias("lr_probability"), (p > 0.5).cast("double").alias("lr_prediction"),
-        margin.alias("svm_margin"), (margin > 0).cast("double").alias("svm_prediction"))
+    return [p.alias("lr_probability"), (p > 0.5).cast("double").alias("lr_prediction"),
+            margin.alias("svm_margin"), (margin > 0).cast("double").alias("svm_prediction")]
+
+
+def _linear_predictions(scaled: DataFrame, w_lr: list[float], w_svm: list[float],
+                        extra: tuple[str, ...] = ()) -> DataFrame:
+    return scaled.select("src_file", "line_no", *extra, "label", *linear_scores(w_lr, w_svm))
 
 
 def delay_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
