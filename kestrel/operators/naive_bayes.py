@@ -13,6 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Classes that a label may have when rows are scored.
+MAX_CLASSES = 1000
+
 
 def fit(rows: DataFrame, features: list[str], label: str = "label",
         smoothing: float = 1.0) -> DataFrame:
@@ -40,6 +43,19 @@ def fit(rows: DataFrame, features: list[str], label: str = "label",
         F.log((F.col("_s_cf") + lam) / (F.col("_s_c") + n_features * lam)).alias("log_likelihood"))
 
 
+def model_rows(model: DataFrame, features: list[str], max_classes: int = MAX_CLASSES) -> list:
+    """The numbers of a fitted model, for ``prediction``.
+
+    Raises ValueError if there are more than ``max_classes``: such a label is a measure
+    or an id, not a class, and every row would be scored against all its values.
+    """
+    most = max_classes * len(features)
+    rows = model.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"the label has more than {max_classes} classes")
+    return rows
+
+
 def prediction(model_rows: list, features: list[str]) -> Column:
     """The label maximizing log_prior + Σ x_f · log_likelihood, ties to the
     smallest label, as a column expression built from the collected model."""

@@ -50,6 +50,7 @@ def species_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encode(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
+    """``rows`` joined with the class dictionary, which is broadcast if its checked size allows."""
     if dictionary.count() <= MAX_BROADCAST_CLASSES:
         dictionary = F.broadcast(dictionary)
     return rows.join(dictionary, name)
@@ -75,13 +76,12 @@ def species_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = species_feature_table(spark, data_dir)
     model = naive_bayes.fit(feats, SPECIES_FEATURES)
     names = label_dictionary(parse_flower_lines(spark, data_dir))
-    return model.join(F.broadcast(names), "label").select(
+    return _encode(model, names, "label").select(
         "label", "species", "feature", "log_prior", "log_likelihood")
 
 
 def _nb_scored(rows: DataFrame, train: DataFrame, features: list[str]) -> DataFrame:
-    model_rows = naive_bayes.fit(train, features).collect()  # classes × features numbers
-    pred = naive_bayes.prediction(model_rows, features)
+    pred = naive_bayes.prediction(naive_bayes.model_rows(naive_bayes.fit(train, features), features), features)
     return rows.select(*KEYS, "label", pred.alias("prediction")).withColumn(
         "correct", F.col("prediction") == F.col("label"))
 

@@ -145,7 +145,7 @@ def playback_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (user, item): the last reported position, across all sessions."""
-    plays = _playback_with_order(spark, data_dir)
+    plays = playback_with_order(spark, data_dir)
     order = F.struct("ts", "session", "received_at", "log_file", "line_no")
     last = F.max_by(F.struct("marker", "ts", "type"), order)
     return (plays.filter(F.col("item").isNotNull() & F.col("marker").isNotNull())
@@ -155,7 +155,8 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_last.ts").alias("ts"), F.col("_last.type").alias("type"), "events"))
 
 
-def _playback_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def playback_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playback events with a position and all columns of their canonical order."""
     events = _events(spark, data_dir, "received_at", "user", "session", "ts", "type", "item",
                      "marker", "payload_empty")
     return events.filter(F.col("type").isin(*routing.PLAYBACK_TYPES) & ~F.col("payload_empty"))

@@ -1,4 +1,4 @@
-"""Jobs on who consumed which titles: similar titles, and viewers' labels inferred from titles."""
+"""Jobs on who consumed which titles: similar titles, recommendations, and labels inferred from titles."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from kestrel.session import materialize
 
 #: Titles of a user that are paired in one piece; a user with more is cut into blocks of about that many.
 BLOCK_TITLES = 1000
-#: Title scores that may be broadcast, about 50 bytes each.
+#: Rows per title that may be broadcast, 50 to 500 bytes each.
 MAX_BROADCAST_TITLES = 500_000
 
 
@@ -60,17 +60,49 @@ def most_similar(consumed: DataFrame, k: int = 10, block_titles: int = BLOCK_TIT
         "item", "rank", "similar_item", "common_users", "similarity")
 
 
+def consumed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``user, item`` over all sessions."""
+    profiles = build_session_profiles(spark, data_dir)
+    return materialize(segment_titles(profiles).select("user", F.explode("items").alias("item")).distinct())
+
+
 def similar_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For 'viewers also watched': the titles that share most of each title's users."""
-    profiles = build_session_profiles(spark, data_dir)
-    return most_similar(materialize(segment_titles(profiles).select("user", F.explode("items").alias("item")).distinct()), k)
+    return most_similar(consumed_titles(spark, data_dir), k)
+
+
+# --- recommendations ------------------------------------------------------------
+
+
+def recommend(consumed: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
+    """Per user, the ``n`` unseen titles that are most like the user's own.
+
+    ``consumed`` has distinct (user, item) rows, ``similar`` the result of
+    ``most_similar``. A title's similar ones travel as one list, so a popular title
+    adds one row per user to the join. A title's score is its summed similarity to the
+    user's titles.
+    """
+    lists = materialize(similar.groupBy("item").agg(
+        F.collect_list(F.struct(F.col("similar_item").alias("item"), "similarity")).alias("like")))
+    candidates = _with_titles(consumed, lists).select("user", F.inline("like"))
+    scored = candidates.groupBy("user", "item").agg(
+        F.count(F.lit(1)).alias("sources"), F.round(F.sum("similarity"), 9).alias("score"))
+    unseen = scored.join(consumed, ["user", "item"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "item"))
+    return unseen.withColumn("rank", rank).filter(F.col("rank") <= n).select("user", "rank", "item", "sources", "score")
+
+
+def recommend_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For the home page: what every user may like next."""
+    consumed = consumed_titles(spark, data_dir)
+    return recommend(consumed, most_similar(consumed), n)
 
 
 # --- inferred labels ------------------------------------------------------------
 
 
 def _with_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
-    """``rows`` joined with a score per title, which is broadcast if its checked size allows."""
+    """``rows`` joined with one row per title, which is broadcast if its checked size allows."""
     return rows.join(F.broadcast(titles) if titles.count() <= MAX_BROADCAST_TITLES else titles, "item")
 
 

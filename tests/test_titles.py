@@ -53,6 +53,25 @@ def test_busy_users_are_paired_in_blocks(spark):
     assert titles.most_similar(df.limit(0)).count() == 0
 
 
+def test_recommendations_equal_brute_force(spark, segments):
+    consumed = {(s.user, item) for s in segments for item in s["items"]}
+    like, own, right = {}, {}, set()
+    for item, _, other, _, similarity in plain_similar(consumed):
+        like.setdefault(item, []).append((other, similarity))
+    for user, item in consumed:
+        own.setdefault(user, set()).add(item)
+    for user, items in own.items():
+        found = {}
+        for item in items:
+            for other, similarity in like.get(item, []):
+                if other not in items:
+                    found.setdefault(other, []).append(similarity)
+        best = sorted((-round(sum(x), 9), other, len(x)) for other, x in found.items())[:10]
+        right |= {(user, rank, other, n, -score) for rank, (score, other, n) in enumerate(best, 1)}
+    rows = titles.recommend_titles(spark, sf_dir("sf0.001")).collect()
+    assert rows and {tuple(r) for r in rows} == right
+
+
 @pytest.mark.parametrize("rounds", [0, 1, 10])
 def test_labels_equal_plain_rounds(spark, segments, rounds):
     rows = titles.infer_labels(spark.createDataFrame(segments), rounds).collect()
