@@ -74,3 +74,20 @@ def test_a_second_run_uses_the_stored_models(spark, tmp_out, monkeypatch):
     streamed = {r[:2]: r for r in first}
     for key, row in fitted.items():
         assert streamed[key][2:6] == pytest.approx(row[3:7], abs=1e-9)
+
+
+def test_text_files_are_scored_like_the_table(spark, train, tmp_out):
+    lines = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "flight_lines.parquet")).orderBy("src_file", "line_no").collect()
+    texts = {}
+    for r in lines:
+        texts.setdefault(r.src_file, []).append(r.line)
+    source, models, state = (os.path.join(tmp_out, name) for name in ("flight_lines", "models", "state"))
+    for name, own in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(source, name)), exist_ok=True)
+        with open(os.path.join(source, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(own) + "\n")
+    save_delay_models(spark, fit_delay_models(train, iterations=2), models)
+    departures.start_flight_scoring(spark, source, models, state, text=True, trigger={"availableNow": True}).awaitTermination()
+    expected = load_delay_models(spark, models).score(flights.departing_features(flights.parse_flight_lines(spark, tmp_out)))
+    found = scores(departures.read_flight_scores(spark, state))
+    assert found and found == scores(expected)
