@@ -14,7 +14,8 @@ Exactly-once results on plain Parquet, without a table format:
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,9 +155,13 @@ class SessionStore:
         self.rows_per_bucket = rows_per_bucket
 
     def profiles(self) -> DataFrame:
+        return join_pieces(self.all_pieces())
+
+    def all_pieces(self) -> DataFrame:
+        """The pieces of every batch, with its label in ``version``."""
         if not path_exists(self.spark, self.pieces):
-            return join_pieces(self.spark.createDataFrame([], PIECE_SCHEMA))
-        return join_pieces(self.spark.read.schema(PIECE_SCHEMA).parquet(self.pieces))
+            return self.spark.createDataFrame([], PIECE_SCHEMA)
+        return self.spark.read.schema(PIECE_SCHEMA).parquet(self.pieces)
 
     def apply(self, lines: DataFrame, label: str) -> None:
         """Add one batch of raw click lines. Labels grow; a batch that is run again replaces its pieces."""
@@ -186,11 +191,11 @@ def _day(ts: F.Column) -> F.Column:
     return F.floor(ts / 86_400).cast("int")
 
 
-_LISTS = [*sessions.LIST_KINDS, "actions"]
+PIECE_LISTS = [*sessions.LIST_KINDS, "actions"]
 _MAPS = {"played": "string", "rated": "string", "reviewed": "struct<rating:string,length:string>"}
 PIECE_SCHEMA = ", ".join([
     "user string, day int, piece bigint, opens boolean, last_active bigint, session string, start bigint, kid boolean",
-    *[f"{name} array<string>" for name in _LISTS], *[f"{name} map<string,{kind}>" for name, kind in _MAPS.items()],
+    *[f"{name} array<string>" for name in PIECE_LISTS], *[f"{name} map<string,{kind}>" for name, kind in _MAPS.items()],
     "version string"])
 
 
@@ -209,7 +214,7 @@ def session_pieces(activity: DataFrame, rows_per_bucket: int = sessions.DEFAULT_
     both = sessions.session_profiles(segmented).join(edges, ["user", "segment"])
     return both.select(
         F.expr("substring(user, instr(user, ' ') + 1)").alias("user"), F.substring_index("user", " ", 1).cast("int").alias("day"),
-        F.col("segment").alias("piece"), "opens", "last_active", "session", "start", "kid", *_LISTS, *_MAPS)
+        F.col("segment").alias("piece"), "opens", "last_active", "session", "start", "kid", *PIECE_LISTS, *_MAPS)
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
@@ -224,7 +229,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     starts = F.col("opens") | F.coalesce(F.lag("session").over(in_time) != F.col("session"), F.lit(True))
     numbered = pieces.withColumn("_starts", starts.cast("bigint")).withColumn(
         "segment", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    fields = ["day", "piece", "session", "start", "last_active", "kid", *_LISTS]
+    fields = ["day", "piece", "session", "start", "last_active", "kid", *PIECE_LISTS]
     # Maps can't be compared, so they are sorted in with their piece as entries.
     entries = [F.map_entries(name).alias(name) for name in _MAPS]
     joined = numbered.groupBy("user", "segment").agg(F.sort_array(F.collect_list(F.struct(*fields, *entries))).alias("_parts"))
@@ -243,7 +248,17 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
         "user", "segment", parts[0]["session"].alias("session"), parts[0]["start"].alias("start"),
         F.coalesce(F.array_max(parts["last_active"]), parts[0]["start"]).alias("end"),
         F.element_at(F.concat(F.array(F.lit(None).cast("boolean")), F.array_compact(parts["kid"])), -1).alias("kid"),
-        *[F.flatten(parts[name]).alias(name) for name in _LISTS], *map(last_values, _MAPS)).select(*sessions.PROFILE_COLUMNS)
+        *[F.flatten(parts[name]).alias(name) for name in PIECE_LISTS], *map(last_values, _MAPS)).select(*sessions.PROFILE_COLUMNS)
+
+
+def days_of_arrival(spark: SparkSession, data_dir: str) -> Iterator[tuple[date, DataFrame]]:
+    """The click log by UTC date of arrival, in order."""
+    log = table(spark, data_dir, "click_log")
+    received = F.col("received_at")
+    for (day,) in log.select(F.to_date(received).alias("day")).distinct().orderBy("day").collect():
+        # A range of the column itself, which skips files and row groups of other days.
+        start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
+        yield day, log.filter((received >= start) & (received < end))
 
 
 def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -252,14 +267,8 @@ def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str |
     profile table and return the table after the last day."""
     store = SessionStore(spark, state_dir or scratch_path(spark, "session-upsert"),
                          rows_per_bucket=rows_per_bucket)
-    log = table(spark, data_dir, "click_log")
-    arrival_day = F.to_date(F.col("received_at"))
-    days = [r[0] for r in log.select(arrival_day.alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        # A range of the column itself, which skips files and row groups of other days.
-        start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
-        received = F.col("received_at")
-        store.apply(log.filter((received >= start) & (received < end)), label=day.isoformat())
+    for day, lines in days_of_arrival(spark, data_dir):
+        store.apply(lines, label=day.isoformat())
     return store.profiles()
 
 
