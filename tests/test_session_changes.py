@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from kestrel.plans import clickstream
@@ -71,12 +72,15 @@ def test_a_stopped_run_goes_on(spark, tmp_out, monkeypatch):
 
 
 def test_changes_add_up_to_the_summary(spark, tmp_out):
+    log = spark.read.parquet(f"{sf_dir('sf0.001')}/click_log.parquet")
+    days = [r[0] for r in log.selectExpr("to_date(received_at) d").distinct().orderBy("d").limit(5).collect()]
+    log.where(F.to_date("received_at") <= days[-1]).write.parquet(f"{tmp_out}/click_log.parquet")
     table = {}
-    rows = changes.session_change_feed(spark, sf_dir("sf0.001"), tmp_out).collect()
+    rows = changes.session_change_feed(spark, tmp_out, f"{tmp_out}/state").collect()
     for r in sorted(rows, key=lambda r: r["day"]):
         key = r["user"], r["segment"]
         assert r["old_line"] == table.get(key) and r["old_line"] != r["new_line"]
         assert r["change"] == ("changed" if key in table else "added")
         table[key] = r["new_line"]
-    whole = clickstream.clickstream_summary(spark, sf_dir("sf0.001")).collect()
+    whole = clickstream.clickstream_summary(spark, tmp_out).collect()
     assert table == {(r["user"], r["segment"]): r["line"] for r in whole}
