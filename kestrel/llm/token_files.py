@@ -4,7 +4,8 @@ Documents are written in ascending order of their ids. A shard is two files: the
 raw ids of its documents one after another, and an index. The index is a minimal
 perfect hash: every key has a slot of its own among as many slots as keys, found
 from the key and one stored number. A slot holds the document's place and a
-fingerprint of the key, which tells keys of other shards apart.
+fingerprint of the key, which tells keys of other shards apart. A list of all shards
+with their first ids tells which one holds a document.
 
 Tasks write under a name of their own and rename the finished file, so a repeated
 task leaves the same files. Null texts hold the end id alone; null ids come first.
@@ -14,7 +15,9 @@ Documents that share an id are told apart by their order, by the texts' hashes.
 from __future__ import annotations
 
 import io
+import json
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +35,8 @@ MASK = (1 << 64) - 1
 STEP = 0x9E3779B97F4A7C15
 #: Stands for a null id in the files.
 NO_ID = -(1 << 63)
+#: File that lists the shards in order: name, first id, and ids of tokens in earlier shards.
+SHARD_LIST = "shards.json"
 #: Documents returned in one batch when files are read.
 READ_DOCS = 1000
 
@@ -113,8 +118,8 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> list[tuple[str, int]]:
-    """Write ``docs`` (doc_id, text) to files below ``path``; returns (shard, ids before it) in order."""
+def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
+    """Write ``docs`` (doc_id, text) to files below ``path``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = _open(path)
@@ -148,11 +153,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     ordered = rows.repartitionByRange("doc").sortWithinPartitions("doc", F.xxhash64("text"))
     shards = sorted(ordered.mapInArrow(write, "shard string, first long, tokens long").collect(),
                     key=lambda r: r["first"])
-    before, out = 0, []
+    before, listed = 0, []
     for shard in shards:
-        out.append((shard["shard"], before))
+        listed.append((shard["shard"], shard["first"], before))
         before += shard["tokens"]
-    return out
+    files, top = _open(path)
+    files.create_dir(top, recursive=True)
+    # Written last and renamed when complete, so the list never names unfinished shards.
+    own = f"{top}/{SHARD_LIST}.{uuid.uuid4().hex}"
+    with files.open_output_stream(own) as out:
+        out.write(json.dumps(listed).encode())
+    files.move(own, f"{top}/{SHARD_LIST}")
+
+
+def listed_shards(path: str) -> list[tuple[str, int, int]]:
+    """(shard, first id, token ids before it) of the files below ``path``, in order."""
+    files, top = _open(path)
+    with files.open_input_file(f"{top}/{SHARD_LIST}") as f:
+        return [tuple(shard) for shard in json.loads(f.read())]
 
 
 class TokenFile:
@@ -176,7 +194,32 @@ class TokenFile:
         return np.frombuffer(raw, f"<u{self.width}")
 
 
-def read_token_files(spark: SparkSession, path: str, shards: list[tuple[str, int]]) -> DataFrame:
+class TokenFiles:
+    """All shards below a folder, read by document id. Indexes stay open once used."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.shards = listed_shards(path)
+        self.firsts = [first for _, first, _ in self.shards]
+        self.opened: dict[str, TokenFile] = {}
+
+    def ids(self, doc_id: int | None, repeat: int = 0) -> np.ndarray | None:
+        """The token ids of a document, or None if there is no such document.
+
+        ``repeat`` counts from 0 through documents that share the id.
+        """
+        key = NO_ID if doc_id is None else doc_id
+        at = bisect_right(self.firsts, key) - 1
+        if at < 0:
+            return None
+        shard = self.shards[at][0]
+        if shard not in self.opened:
+            self.opened[shard] = TokenFile(self.path, shard)
+        start, end = self.opened[shard].places_of(np.array([key]), np.array([repeat]))[0].tolist()
+        return None if start < 0 else self.opened[shard].read(start, end)
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files: doc_id, start among all ids, n_tokens, and ids as 32-bit numbers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +236,7 @@ def read_token_files(spark: SparkSession, path: str, shards: list[tuple[str, int
                          pa.array(places[:, 1] - places[:, 0]), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
+    shards = [(shard, before) for shard, _, before in listed_shards(path)]
     rows = spark.createDataFrame(shards, "shard string, before long").repartition(max(1, len(shards)))
     return rows.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -200,6 +244,6 @@ def read_token_files(spark: SparkSession, path: str, shards: list[tuple[str, int
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back, and digest what they hold."""
     path = scratch_path(spark, "token-files")
-    shards = write_token_files(table(spark, data_dir, "documents"), path)
-    return read_token_files(spark, path, shards).select(
+    write_token_files(table(spark, data_dir, "documents"), path)
+    return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
