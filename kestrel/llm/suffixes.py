@@ -149,7 +149,8 @@ class BlindTrie:
             above, key = node, own[node[0]]
             node = node[1][key]
         if isinstance(node, tuple) and node[0] == depth:
-            node[1][own[depth] if depth < len(own) else -1] = [i]
+            # Suffixes that end here are equal.
+            node[1].setdefault(own[depth] if depth < len(own) else -1, []).append(i)
             return
         if isinstance(node, list) and depth == len(own) == len(self.suffixes[other]):
             node.append(i)

@@ -69,6 +69,12 @@ def test_repeated_strings(odd, empty):
     assert suffixes.cut_repeats(empty).count() == 0
 
 
+def test_equal_suffixes_that_others_go_on_from():
+    # The first and last text end alike behind the anchor, the others go on from there.
+    before, end = [b"x" * 136, b"y" * 136, b"x" * 136, b"y" * 136], b"e" * 100
+    assert suffixes.reaches(before, [end, end + b"1", end + b"2", end]) == [(136, 100)] * 4
+
+
 def test_near_duplicates(odd, empty):
     rows = {r.doc_id: r for r in jaccard.near_duplicates(odd).collect()}
     assert [rows[i].class_id for i in (4, 5, 6)] == [4, 4, 4] and rows[4].n_links == 2
