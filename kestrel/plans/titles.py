@@ -9,7 +9,7 @@ from kestrel.functions.summary import consumed_items
 from kestrel.plans.clickstream import build_session_profiles
 from kestrel.session import materialize
 
-#: Titles of a user that are paired in one piece; a user with more is cut into blocks of about that many.
+#: Titles of a user that are paired one by one; those of busier users are compared by circles.
 BLOCK_TITLES = 1000
 #: Rows per title that may be broadcast, 50 to 500 bytes each.
 MAX_BROADCAST_TITLES = 500_000
@@ -24,32 +24,54 @@ def segment_titles(profiles: DataFrame) -> DataFrame:
 # --- similar titles -----------------------------------------------------------
 
 
-def _common_users(consumed: DataFrame, block_titles: int) -> DataFrame:
-    """``a, b, common_users`` of every pair of titles a < b with a common user.
+def _candidates(rows: DataFrame, titles: DataFrame, shared: DataFrame, k: int) -> DataFrame:
+    """``a, b, common_users`` of the pairs that can be among the ``k`` most similar, by ordinary users alone.
 
-    ``consumed`` has distinct (user, item) rows. A busy user's titles are dealt to
-    blocks and paired block by block, so that user's pairs spread over many tasks;
-    counts are combined before they are shuffled.
+    ``rows`` (user, item) are those of ordinary users, all of whose pairs count. Of the
+    titles that share equally many busy users with a title, those with the fewest users
+    are the most similar, unless ordinary users add to them: the first ``k`` others do.
     """
-    titles = F.count(F.lit(1)).over(Window.partitionBy("user"))
-    rows = consumed.withColumn("_blocks", F.ceil(titles / block_titles).cast("int")).withColumn(
-        "_own", F.pmod(F.xxhash64("item"), F.col("_blocks")).cast("int"))
-    low = rows.select("user", F.col("item").alias("_a"), F.col("_own").alias("_low"),
-                      F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_high"))
-    high = rows.select("user", F.col("item").alias("_b"), F.col("_own").alias("_high"),
-                       F.explode(F.sequence(F.lit(0), F.col("_own"))).alias("_low"))
-    once = (F.col("_low") < F.col("_high")) | (F.col("_a") < F.col("_b"))
-    pairs = low.join(high, ["user", "_low", "_high"]).filter(once & (F.col("_a") != F.col("_b")))
-    return pairs.groupBy(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).agg(
-        F.count(F.lit(1)).alias("common_users"))
+    other = rows.select("user", F.col("item").alias("_other"))
+    pairs = rows.join(other, "user").filter(F.col("item") < F.col("_other")).select(
+        F.col("item").alias("a"), F.col("_other").alias("b"), F.lit(1).alias("n"))
+
+    def first(found: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("users", "item"))
+        return found.withColumn("_rank", rank).filter(F.col("_rank") <= k + 1).drop("_rank")
+
+    circled = titles.filter(F.col("circle").isNotNull())
+    best = first(circled, "circle").withColumnRenamed("circle", "b_circle")
+    best = first(shared.join(best, "b_circle"), "a_circle", "shared").select(
+        F.col("a_circle").alias("circle"), F.col("item").alias("_other"))
+    met = circled.join(best, "circle").filter(F.col("item") != F.col("_other")).select(
+        F.least("item", "_other").alias("a"), F.greatest("item", "_other").alias("b"), F.lit(0).alias("n"))
+    return pairs.unionByName(met).groupBy("a", "b").agg(F.sum("n").alias("common_users"))
 
 
 def most_similar(consumed: DataFrame, k: int = 10, block_titles: int = BLOCK_TITLES) -> DataFrame:
-    """The ``k`` titles whose users overlap most with each title's, from distinct (user, item) rows."""
-    users = consumed.groupBy("item").agg(F.count(F.lit(1)).alias("users"))
-    pairs = _common_users(consumed, block_titles)
+    """The ``k`` titles whose users overlap most with each title's, from distinct (user, item) rows.
+
+    The pairs of a busy user's titles would grow with the square of their number, so
+    they are never formed. Titles with the same busy users make a circle, and how many
+    busy users two titles share is worked out once for their circles.
+    """
+    busy = materialize(consumed.filter(F.col("user").isNotNull()).groupBy("user").agg(F.count(F.lit(1)).alias("_titles"))
+                       .filter(F.col("_titles") > block_titles).select("user", F.col("user").alias("_busy")))
+    titles = materialize(consumed.join(busy, "user", "left").groupBy("item").agg(
+        F.count(F.lit(1)).alias("users"), F.sort_array(F.collect_list("_busy")).alias("fans")))
+    circles = materialize(titles.filter(F.size("fans") > 0).select("fans").distinct()
+                          .withColumn("circle", F.monotonically_increasing_id()))
+    titles = materialize(titles.join(circles, "fans", "left").select("item", "users", "circle"))
+    fans = circles.select("circle", F.explode("fans").alias("fan"))
+    shared = materialize(fans.withColumnRenamed("circle", "a_circle").join(
+        fans.withColumnRenamed("circle", "b_circle"), "fan").groupBy("a_circle", "b_circle").agg(
+            F.count(F.lit(1)).alias("shared")))
+    pairs = _candidates(consumed.join(busy, "user", "left_anti"), titles, shared, k)
     for side in ("a", "b"):
-        pairs = pairs.join(users.select(F.col("item").alias(side), F.col("users").alias(f"{side}_users")), side)
+        pairs = pairs.join(titles.select(*[F.col(c).alias(name) for c, name in (
+            ("item", side), ("users", f"{side}_users"), ("circle", f"{side}_circle"))]), side)
+    pairs = pairs.join(shared, ["a_circle", "b_circle"], "left").withColumn(
+        "common_users", F.col("common_users") + F.coalesce("shared", F.lit(0)))
     either = F.col("a_users") + F.col("b_users") - F.col("common_users")
     both_ways = pairs.select((F.col("common_users") / either).alias("similarity"), "common_users", F.inline(F.array(
         F.struct(F.col("a").alias("item"), F.col("b").alias("similar_item")),

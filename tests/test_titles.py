@@ -1,6 +1,7 @@
 """Title jobs against plain Python, on the tables and on rows made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import clickstream, titles
 
@@ -53,6 +54,25 @@ def test_busy_users_are_paired_in_blocks(spark):
     assert titles.most_similar(df.limit(0)).count() == 0
 
 
+def test_busy_users_share_titles(spark):
+    # Made up: three busy users whose titles overlap, and some who link a few of them.
+    consumed = [(f"busy{b}", f"t{i}") for b in (2, 3, 5) for i in range(150) if i % b == 0 or i % 7 == b]
+    consumed += [(f"u{i % 11}", f"t{i * i % 150}") for i in range(60)] + [(None, "t1"), (None, "t2")]
+    consumed = sorted(set(consumed), key=str)
+    df = spark.createDataFrame(consumed, "user string, item string")
+    known = [row for row in consumed if row[0]]
+    right = plain_similar(known + [(f"nobody {item}", item) for user, item in consumed if not user], 4)
+    assert {tuple(r) for r in titles.most_similar(df, 4, block_titles=12).collect()} == right
+
+
+def test_pairs_of_a_busy_user_are_not_formed(spark):
+    # 30,000 titles have 450 million pairs.
+    df = spark.range(30_000).select(F.lit("busy").alias("user"), F.format_string("t%05d", "id").alias("item"))
+    rows = titles.most_similar(df, 2)
+    assert rows.count() == 60_000
+    assert [r.similar_item for r in rows.filter("item = 't00001'").orderBy("rank").collect()] == ["t00000", "t00002"]
+
+
 def test_recommendations_equal_brute_force(spark, segments):
     consumed = {(s.user, item) for s in segments for item in s["items"]}
     like, own, right = {}, {}, set()
