@@ -92,6 +92,13 @@ def test_recommendations_equal_brute_force(spark, segments):
     assert rows and {tuple(r) for r in rows} == right
 
 
+def test_recommendations_from_a_busy_user(spark):
+    df = spark.range(20_000).select(F.lit("busy").alias("user"), F.format_string("t%05d", "id").alias("item"))
+    consumed = df.unionByName(spark.createDataFrame([("new", "t00007")], "user string, item string"))
+    rows = titles.recommend(consumed, titles.most_similar(consumed, 3), 2).collect()
+    assert [(r.user, r.rank, r.item) for r in rows] == [("new", 1, "t00000"), ("new", 2, "t00001")]
+
+
 @pytest.mark.parametrize("rounds", [0, 1, 10])
 def test_labels_equal_plain_rounds(spark, segments, rounds):
     rows = titles.infer_labels(spark.createDataFrame(segments), rounds).collect()
