@@ -12,8 +12,11 @@ aggregates, so each line is stored once whatever the window width.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +139,29 @@ def _console_rows(first: DataFrame, width: int) -> DataFrame:
                         "msg_id", "createdAt", "text")
 
 
+def console_blocks(shown: DataFrame, width: int) -> DataFrame:
+    """``text``: the console's output for the lines of windows, in order, as compressed blocks.
+
+    A line stands in up to ``width`` windows that follow each other, so its copies take
+    almost no room on their way to the console.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            out = []
+            for start, text in zip(batch.column("_s").to_pylist(), batch.column("text").to_pylist()):
+                if start != current:
+                    current = start
+                    out.append(f"--- {datetime.fromtimestamp(current, UTC):%Y-%m-%d %H:%M:%S} + {width} s ---\n")
+                out.append(f"{text}\n")
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress("".join(out).encode())], pa.binary())], ["text"])
+
+    # A window lies in one partition, so its heading is printed once.
+    in_order = shown.repartitionByRange("_s").sortWithinPartitions("_s", "msg_id")
+    return in_order.select("_s", "text").mapInArrow(pack, "text binary")
+
+
 def print_batch(batch: DataFrame, batch_id: int, firsts: str, width: int, rows: int) -> None:
     """Print the first ``rows`` lines of every window that a micro-batch adds to.
 
@@ -149,13 +175,9 @@ def print_batch(batch: DataFrame, batch_id: int, firsts: str, width: int, rows:
                lambda lines: _first_lines(lines, rows))
     stored = read_parts(batch.sparkSession, firsts, FIRST_LINES_SCHEMA)
     touched = windowed.select("_s").distinct()
-    shown = _first_lines(stored.join(touched, "_s", "left_semi"), rows).orderBy("_s", "msg_id")
-    current = None
-    for row in shown.toLocalIterator():
-        if row["_s"] != current:
-            current = row["_s"]
-            print(f"--- {datetime.fromtimestamp(current, UTC):%Y-%m-%d %H:%M:%S} + {width} s ---")
-        print(row["text"])
+    shown = _first_lines(stored.join(touched, "_s", "left_semi"), rows)
+    for block in console_blocks(shown, width).toLocalIterator():
+        print(zlib.decompress(block["text"]).decode(), end="")
 
 
 def start_live_console(spark: SparkSession, source: str, state_dir: str, width: int = 10,

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,13 @@ def test_live_window_reads_only_its_hours(spark, tmp_out):
     plan = view._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(hour" in plan
     assert [r["msg_id"] for r in view.select(F.col("msg_id")).collect()] == [3]
+
+
+def test_console_output_travels_compressed(spark):
+    # Made-up feed: a different line every second, each in ten windows.
+    lines = spark.range(3000).selectExpr("id as msg_id", "id as createdAt", "sha2(string(id), 256) as text")
+    shown = lines.selectExpr("explode(sequence(createdAt - 9, createdAt)) as _s", "msg_id", "createdAt", "text")
+    blocks = [bytes(r.text) for r in live_log.console_blocks(shown, 10).toLocalIterator()]
+    printed = b"".join(map(zlib.decompress, blocks)).decode().splitlines()
+    assert len(printed) == 30_000 + 3009 and printed[0] == "--- 1969-12-31 23:59:51 + 10 s ---"
+    assert sum(map(len, blocks)) < 0.25 * sum(map(len, printed))
