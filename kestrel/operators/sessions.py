@@ -40,7 +40,8 @@ PROFILE_COLUMNS = [
     "played", "rated", "reviewed",
 ]
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: Rows with long lists take over 1 KB each while they are sorted and counted.
+DEFAULT_ROWS_PER_BUCKET = 200_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 

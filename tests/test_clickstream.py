@@ -191,3 +191,10 @@ def test_user_activity_share_sums_to_one(spark):
     assert not any(r["split"] for r in rows)
     low = clickstream.user_activity_share(spark, sf_dir("sf0.001"), rows_per_bucket=100).collect()
     assert {r["user"] for r in low if r["split"]} == {r["user"] for r in rows if r["activity_rows"] > 100}
+
+
+def test_no_task_gets_all_rows_of_a_shared_account(spark):
+    rows = spark.range(900_000).selectExpr("'lobby' as user", "id as ts")
+    bucketed, _ = sessions._bucketed(rows, sessions.DEFAULT_ROWS_PER_BUCKET)
+    sizes = [r["count"] for r in bucketed.groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) < 250_000
