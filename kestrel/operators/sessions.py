@@ -218,12 +218,16 @@ def finish_profile(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return sorted_df.select(*cols)
 
 
-def session_profiles(segmented: DataFrame) -> DataFrame:
+def session_profiles(segmented: DataFrame, edges: bool = False) -> DataFrame:
     """One profile per (user, segment) from rows carrying ``segment``.
 
     A first aggregate keeps the last value per item of the played, rated and
     reviewed kinds, so a player that reports its position every second adds one
     entry per item to the profile's group, not one per report.
+
+    With ``edges`` two more columns tell how a segment may go on from or into others:
+    ``opens``, whether its first row is an ``open`` row, and ``last_active``, the time of
+    its last row that doesn't close it.
     """
     k = order_key()
     kind = F.col("kind")
@@ -231,7 +235,7 @@ def session_profiles(segmented: DataFrame) -> DataFrame:
                       F.struct("kind", "item"))
     lists = [(name, expr) for name, expr in profile_aggregates() if name.startswith("_l_")]
     parts = segmented.withColumn("_slot", per_item).groupBy("user", "segment", "_slot").agg(
-        F.min(F.struct(k.alias("k"), F.col("session").alias("v"))).alias("_session"),
+        F.min(F.struct(k.alias("k"), F.col("session").alias("v"), (kind == "open").alias("opens"))).alias("_session"),
         F.min("ts").alias("_start"),
         F.max(F.when(kind != "close", F.col("ts"))).alias("_end"),
         F.max(F.when(F.col("kid_signal").isNotNull(),
@@ -243,7 +247,9 @@ def session_profiles(segmented: DataFrame) -> DataFrame:
         return F.collect_list(F.when(F.col("_slot.kind") == name, F.struct(
             F.col("_slot.item").alias("item"), value.alias("v")))).alias(f"_m_{name}")
 
+    more = [F.min("_session")["opens"].alias("opens"), F.max("_end").alias("last_active")] if edges else []
     return finish_profile(parts.groupBy("user", "segment").agg(
+        *more,
         F.min("_session")["v"].alias("session"),
         F.min("_start").alias("start"),
         F.coalesce(F.max("_end"), F.min("_start")).alias("end"),
@@ -252,7 +258,7 @@ def session_profiles(segmented: DataFrame) -> DataFrame:
           for name, _ in lists],
         last("played", F.col("_last.rating")),
         last("rated", F.col("_last.rating")),
-        last("reviewed", F.col("_last"))))
+        last("reviewed", F.col("_last"))), ["opens", "last_active"] if edges else None)
 
 
 def build_session_profiles(activity: DataFrame,

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a pattern with ``*``."""
+    hadoop_path, fs = _file_system(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
 def is_text_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder has a table as text files in ``<data_dir>/<name>`` and not as Parquet."""
     return name in TEXT_TABLES and not path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet") and path_exists(

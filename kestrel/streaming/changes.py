@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import sessions
 from kestrel.plans.clickstream import summary_lines
-from kestrel.session import path_exists, scratch_path
-from kestrel.streaming.clicks import PIECE_LISTS, SessionStore, days_of_arrival, join_pieces
+from kestrel.session import materialize, path_exists, scratch_path
+from kestrel.streaming.clicks import PIECE_LISTS, SessionStore, days_of_arrival, join_pieces, only_of
 
 CHANGE_SCHEMA = "user string, segment bigint, change string, old_line string, new_line string, day date"
 
@@ -48,10 +48,10 @@ class ChangeFeed:
         # Summary lines name consumed titles only, so the lists aren't even read.
         pieces = self.store.all_pieces().withColumns(
             {name: F.array().cast("array<string>") for name in PIECE_LISTS}).filter(F.col("version") <= label)
-        users = self.store.all_pieces().filter(F.col("version") == label).select("user").distinct()
-        new = summary_lines(join_pieces(pieces.join(users, "user", "left_semi")))
+        users = materialize(self.store.all_pieces().filter(F.col("version") == label).select("user").distinct())
+        new = summary_lines(join_pieces(only_of(pieces, users)))
         # What followers know is what was published last.
-        old = (self.changes().filter(F.col("day") < F.lit(label).cast("date")).join(users, "user", "left_semi")
+        old = (only_of(self.changes().filter(F.col("day") < F.lit(label).cast("date")), users)
                .groupBy("user", "segment").agg(F.max_by("new_line", "day").alias("old_line")))
         both = new.withColumnRenamed("line", "new_line").join(old, ["user", "segment"], "left")
         change = F.when(F.col("old_line").isNull(), "added").otherwise("changed")

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from kestrel.operators import routing, sessions
 from kestrel.plans.clickstream import summary_lines
-from kestrel.session import as_text_table, is_text_folder, number_lines, path_exists, scratch_path, table, text_blocks
+from kestrel.session import as_text_table, is_text_folder, matching_paths, materialize, number_lines, path_exists
+from kestrel.session import scratch_path, table, text_blocks
 from kestrel.sources import click_log as clicks
 
 CLICK_LOG_SCHEMA = T.StructType([
@@ -74,19 +75,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: str,
-              keys: list[str] = KEYS, touched: list | None = None) -> DataFrame:
+def _new_rows(spark: SparkSession, rows: DataFrame, store: str, partition_col: str) -> DataFrame:
     """Rows whose key is not yet in ``store``, reading only touched partitions."""
     if not path_exists(spark, store):
         return rows
-    if touched is None:
-        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not touched:
         return rows
     # A store without files yet has no schema of its own.
     existing = (spark.read.schema(rows.schema).parquet(store).filter(F.col(partition_col).isin(touched))
-                .select(partition_col, *keys))
-    return rows.join(existing, [partition_col, *keys], "left_anti")
+                .select(partition_col, *KEYS))
+    return rows.join(existing, [partition_col, *KEYS], "left_anti")
 
 
 # --- continuous ingest -------------------------------------------------------
@@ -164,28 +163,30 @@ class SessionStore:
         return self.spark.read.schema(PIECE_SCHEMA).parquet(self.pieces)
 
     def apply(self, lines: DataFrame, label: str) -> None:
-        """Add one batch of raw click lines. Labels grow; a batch that is run again replaces its pieces."""
-        events = clicks.accepted(clicks.parse_lines(lines.dropDuplicates(KEYS)))
-        # Derived from the batch alone, so recomputing an evicted block is safe.
-        activity = routing.clean_click_events(events).withColumn("day", _day(F.col("ts"))).persist()
-        try:
-            self._apply(activity, label)
-        finally:
-            activity.unpersist()
-
-    def _apply(self, activity: DataFrame, label: str) -> None:
+        """Add one batch of raw click lines. Labels grow; a batch that is run again replaces its rows and pieces."""
+        activity = routing.clean_click_events(clicks.accepted(clicks.parse_lines(lines)))
+        batch = activity.withColumns({"day": _day(F.col("ts")), "version": F.lit(label)})
+        # A line that comes again is stored again, and dropped when its day is sessionized.
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "version").parquet(self.events))
+        days = [os.path.dirname(folder) for folder in
+                matching_paths(self.spark, os.path.join(self.events, "day=*", f"version={label}"))]
+        if not days:
+            return
+        stored = self.spark.read.schema(batch.schema).option("basePath", self.events).parquet(*days)
         # Users of every line in the batch, stored before or not, so a batch that
         # is run again after a failure works out the same pieces.
-        touched = activity.select("user", "day").distinct()
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        new = _new_rows(self.spark, activity, self.events, "day", keys=[*KEYS, "sub"], touched=days)
-        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.events)
-        stored = (self.spark.read.schema(activity.schema).parquet(self.events)
-                  .filter(F.col("day").isin(days)).join(touched, ["user", "day"], "left_semi"))
-        session_pieces(stored, self.rows_per_bucket).write.mode("overwrite").parquet(
+        touched = materialize(stored.filter(F.col("version") == label).select("user", "day").distinct())
+        session_pieces(only_of(stored, touched), self.rows_per_bucket).write.mode("overwrite").parquet(
             os.path.join(self.pieces, f"version={label}"))
 
 
+def only_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match one of ``keys``, which are broadcast if their checked size allows."""
+    small = keys.count() <= sessions.MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+
+
 def _day(ts: F.Column) -> F.Column:
     """Whole days since 1970."""
     return F.floor(ts / 86_400).cast("int")
@@ -207,12 +208,7 @@ def session_pieces(activity: DataFrame, rows_per_bucket: int = sessions.DEFAULT_
     """
     # A user's day is sessionized like a user.
     by_day = activity.withColumn("user", F.concat(F.col("day").cast("string"), F.lit(" "), F.col("user")))
-    segmented = sessions.assign_segments(by_day, rows_per_bucket)
-    edges = segmented.groupBy("user", "segment").agg(
-        F.min_by(F.col("kind") == "open", sessions.order_key()).alias("opens"),
-        F.max(F.when(F.col("kind") != "close", F.col("ts"))).alias("last_active"))
-    both = sessions.session_profiles(segmented).join(edges, ["user", "segment"])
-    return both.select(
+    return sessions.session_profiles(sessions.assign_segments(by_day, rows_per_bucket), edges=True).select(
         F.expr("substring(user, instr(user, ' ') + 1)").alias("user"), F.substring_index("user", " ", 1).cast("int").alias("day"),
         F.col("segment").alias("piece"), "opens", "last_active", "session", "start", "kid", *PIECE_LISTS, *_MAPS)
 

@@ -187,3 +187,20 @@ def test_a_batch_reads_and_writes_only_its_own_days(spark, tmp_out):
             sessions.build_session_profiles(whole).collect(), key=key)
     written = spark.read.schema(streams.PIECE_SCHEMA).parquet(store.pieces).filter("version = '003'").collect()
     assert {(r.user, dt.date(1970, 1, 1) + dt.timedelta(r.day)) for r in written} == {("1", dt.date(2013, 5, 2))}
+
+
+def test_a_users_day_is_sessionized_in_one_pass(spark):
+    batch = spark.createDataFrame(DAY1 + DAY2, streams.CLICK_LOG_SCHEMA)
+    activity = routing.clean_click_events(clicks.accepted(clicks.parse_lines(batch)))
+    pieces = streams.session_pieces(activity.withColumn("day", F.lit(15833)))
+    plan = pieces._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2 and "Join" not in plan
+
+
+def test_lines_that_come_again_with_another_batch_count_once(spark, tmp_out):
+    store = streams.SessionStore(spark, tmp_out)
+    for label, rows in [("1", DAY1 + DAY1[:2]), ("2", DAY2 + DAY1)]:
+        store.apply(spark.createDataFrame(rows, streams.CLICK_LOG_SCHEMA), label)
+    assert sorted(r["line"] for r in clickstream.summary_lines(store.profiles()).collect()) == _batch_truth(spark, DAY1 + DAY2)
+    store.apply(spark.createDataFrame(DAY1[3:], streams.CLICK_LOG_SCHEMA), "3")  # nothing readable
+    assert store.profiles().count() == 4
