@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -248,13 +248,17 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def days_of_arrival(spark: SparkSession, data_dir: str) -> Iterator[tuple[date, DataFrame]]:
-    """The click log by UTC date of arrival, in order."""
+    """The click log by UTC date of arrival, in order.
+
+    The log is dealt out by date once. So no day goes through the lines of others, and
+    each day's lines are spread over many files, whatever the order of the log.
+    """
     log = table(spark, data_dir, "click_log")
-    received = F.col("received_at")
-    for (day,) in log.select(F.to_date(received).alias("day")).distinct().orderBy("day").collect():
-        # A range of the column itself, which skips files and row groups of other days.
-        start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
-        yield day, log.filter((received >= start) & (received < end))
+    folder = scratch_path(spark, "arrivals")
+    (log.withColumn("arrived", F.to_date("received_at")).repartition(*KEYS)
+     .write.partitionBy("arrived").parquet(folder))
+    for path in sorted(matching_paths(spark, os.path.join(folder, "arrived=*"))):
+        yield date.fromisoformat(path.rpartition("=")[2]), spark.read.schema(log.schema).parquet(path)
 
 
 def upsert_session_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None,

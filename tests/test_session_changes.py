@@ -84,3 +84,11 @@ def test_changes_add_up_to_the_summary(spark, tmp_out):
         table[key] = r["new_line"]
     whole = clickstream.clickstream_summary(spark, tmp_out).collect()
     assert table == {(r["user"], r["segment"]): r["line"] for r in whole}
+
+
+def test_a_day_of_arrival_reads_only_its_own_lines(spark, tmp_out):
+    log = lines(spark, 8, *FIRST).union(lines(spark, 9, *LATE))
+    log.coalesce(1).write.parquet(f"{tmp_out}/click_log.parquet")
+    (first, early), (second, late) = clicks.days_of_arrival(spark, tmp_out)
+    assert (first.day, second.day, early.count(), late.count()) == (8, 9, len(FIRST), len(LATE))
+    assert not set(early.inputFiles()) & set(late.inputFiles())
