@@ -24,6 +24,8 @@ partial states rather than from raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ PROFILE_COLUMNS = [
 
 #: Rows with long lists take over 1 KB each while they are sorted and counted.
 DEFAULT_ROWS_PER_BUCKET = 200_000
+#: Rows that a task sorts and gathers at once, about as many as it gets if users are alike.
+ROWS_PER_TASK = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -50,18 +54,22 @@ def order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
-def _hot_users(activity: DataFrame, rows_per_bucket: int) -> list[tuple[str, list[int]]]:
+def _hot_users(activity: DataFrame, rows_per_bucket: int) -> tuple[list[tuple[str, list[int]]], int]:
     """Users with more than ``rows_per_bucket`` rows, and the times that cut each
-    one's rows into slices of about that many.
+    one's rows into slices of about that many; and the number of all users' rows.
 
     There are at most total_rows / rows_per_bucket such users, and about twice as
     many slices. They come from quantiles, so a burst is cut as finely as it needs.
     """
-    slices = F.ceil(F.count(F.lit(1)) / rows_per_bucket).alias("_slices")
-    hot = activity.groupBy("user").agg(slices).filter(F.col("_slices") > 1).collect()
+    counts = activity.groupBy("user").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row for all ordinary users together.
+    found = (counts.groupBy(F.when(F.col("_rows") > rows_per_bucket, F.col("user")).alias("user"))
+             .agg(F.sum("_rows").alias("_rows"), F.ceil(F.sum("_rows") / rows_per_bucket).alias("_slices")).collect())
+    rows = sum(r["_rows"] for r in found)
+    hot = [(r["user"], r["_slices"]) for r in found if r["user"] is not None]
     if not hot:
-        return []
-    most = max(r["_slices"] for r in hot)
+        return [], rows
+    most = max(n for _, n in hot)
     shares = F.lit([i / most for i in range(1, most)])
     hot_df = activity.sparkSession.createDataFrame(hot, "user string, _slices bigint")
     cuts = (activity.select("user", "ts").join(_small(hot_df, len(hot)), "user").groupBy("user", "_slices")
@@ -70,7 +78,7 @@ def _hot_users(activity: DataFrame, rows_per_bucket: int) -> list[tuple[str, lis
     place = lambda i: F.floor(i * F.col("_slices") / most)
     chosen = F.filter("_cuts", lambda _, i: place(i + 1) > place(i))
     return [(r["user"], r["_cuts"]) for r in
-            cuts.select("user", F.array_distinct(chosen).alias("_cuts")).collect()]
+            cuts.select("user", F.array_distinct(chosen).alias("_cuts")).collect()], rows
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -78,9 +86,11 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
-def _bucketed(activity: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, int]:
+def _bucketed(activity: DataFrame, rows_per_bucket: int,
+              hot: list[tuple[str, list[int]]] | None = None) -> tuple[DataFrame, int]:
     """Rows with their ``_bucket``, 0 for users that aren't hot, and the number of others."""
-    hot = _hot_users(activity, rows_per_bucket)
+    if hot is None:
+        hot, _ = _hot_users(activity, rows_per_bucket)
     if not hot:
         return activity.withColumn("_bucket", F.lit(0).cast("bigint")), 0
     n_buckets = sum(len(cuts) + 1 for _, cuts in hot)
@@ -98,11 +108,15 @@ def assign_segments(activity: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
     With ``dedupe`` the rows are first made unique on (log_file, line_no, sub),
     inside the same shuffle that groups them by user.
     """
-    bucketed, hot_buckets = _bucketed(activity, rows_per_bucket)
+    hot, n_rows = _hot_users(activity, rows_per_bucket)
+    bucketed, hot_buckets = _bucketed(activity, rows_per_bucket, hot)
+    # Spark would merge partitions by their compressed size, a small part of what they take in memory.
+    tasks = [max(activity.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))]
+    tasks = tasks if n_rows > ROWS_PER_TASK else []
     # Without hot users every bucket is 0: hashing by user alone then also
     # serves the profile aggregate on (user, segment), so one exchange suffices.
-    rows = (bucketed.repartition("user", "_bucket") if hot_buckets
-            else bucketed.repartition("user"))
+    rows = (bucketed.repartition(*tasks, "user", "_bucket") if hot_buckets
+            else bucketed.repartition(*tasks, "user"))
     if dedupe:
         rows = rows.dropDuplicates(["user", "_bucket", "log_file", "line_no", "sub"])
     w = Window.partitionBy("user", "_bucket").orderBy(*ORDER_COLUMNS)

@@ -198,3 +198,14 @@ def test_no_task_gets_all_rows_of_a_shared_account(spark):
     bucketed, _ = sessions._bucketed(rows, sessions.DEFAULT_ROWS_PER_BUCKET)
     sizes = [r["count"] for r in bucketed.groupBy("_bucket").count().collect()]
     assert sum(sizes) == 900_000 and max(sizes) < 250_000
+
+
+def test_large_logs_are_sessionized_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 500, raising=False)
+    # Made-up rows: 2,000 users with five each.
+    rows = spark.range(10_000).selectExpr(
+        "string(id % 2000) AS user", "'s' AS session", "id AS ts", "timestamp_seconds(id) AS received_at", "'f' AS log_file",
+        "id AS line_no", "0 AS sub", "'hover' AS kind", "'m' AS item", "array('m') AS items", "'' AS value", "'' AS length",
+        "false AS kid_signal")
+    found = sessions.assign_segments(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) == 20 and max(r["count"] for r in found) < 1000
